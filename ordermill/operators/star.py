@@ -54,15 +54,14 @@ def dim_geography(cleaned: DataFrame) -> DataFrame:
     return number_rows(seen, order, GEO_KEY).select(F.col(GEO_KEY), *GEO_COLUMNS)
 
 
-def extend_geography(existing: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Existing members keep their keys; tuples first seen in ``cleaned`` get the next
-    numbers after the largest existing key, by first appearance."""
+def new_geography_members(existing: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Place tuples of ``cleaned`` missing from ``existing``, keyed after the largest existing
+    key in the source order of each tuple's first line. Existing keys never change."""
     seen = _first_seen(fill_geography(cleaned), GEO_COLUMNS)
     new = seen.join(existing.select(*GEO_COLUMNS), GEO_COLUMNS, "left_anti")
     top = existing.agg(F.max(GEO_KEY)).first()[0] or 0
     numbered = number_rows(new, [f"_first_{c}" for c in SOURCE_ORDER], "_n")
-    added = numbered.select((F.lit(top) + F.col("_n")).cast("bigint").alias(GEO_KEY), *GEO_COLUMNS)
-    return existing.select(GEO_KEY, *GEO_COLUMNS).unionByName(added)
+    return numbered.select((F.lit(top) + F.col("_n")).cast("bigint").alias(GEO_KEY), *GEO_COLUMNS)
 
 
 def attach_geography_key(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
@@ -108,15 +107,20 @@ class Star:
         return self.keyed.where(F.col(QUARANTINED))
 
 
-def keyed_lines(order_lines: DataFrame, landed_files: DataFrame, place_names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned accepted lines with quarantine flags, the geography dimension, and the lines
-    keyed by it (place columns kept alongside the key for reports)."""
-    cleaned = add_quarantine_flags(clean_lines(accepted_lines(order_lines, landed_files), place_names))
+def keyed_from_lines(lines: DataFrame, place_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean accepted lines, flag the quarantine, build the geography dimension, and key
+    every line by it (place columns kept alongside the key for reports)."""
+    cleaned = add_quarantine_flags(clean_lines(lines, place_names))
     dim = dim_geography(cleaned)
     keyed = fill_geography(cleaned).join(dim, GEO_COLUMNS, "left")
     return keyed, dim
 
 
+def keyed_lines(order_lines: DataFrame, landed_files: DataFrame, place_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``keyed_from_lines`` over all accepted lines of the drop zone."""
+    return keyed_from_lines(accepted_lines(order_lines, landed_files), place_names)
+
+
 def dimension_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The dimensions and facts derived from clean lines (all but the geography dimension)."""
     tables = {}
@@ -140,3 +144,28 @@ def star_from_keyed(keyed: DataFrame, dim: DataFrame) -> Star:
     built[DIM_GEOGRAPHY] = dim
     star.tables = {name: built[name].select(*STAR_COLUMNS[name]) for name in STAR_TABLES}
     return star
+
+
+def star_additions(
+    existing: dict[str, DataFrame], lines: DataFrame, place_names: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Rows that newly landed ``lines`` add to an existing star, and those lines keyed.
+
+    Geography tuples not yet present get the next keys; customers, products, categories,
+    departments and order headers not yet present take their first clean line; every clean
+    line becomes a line item. Merging the additions in landing order gives the same tables
+    as a full build over all lines, because source order puts earlier landings first.
+    """
+    cleaned = add_quarantine_flags(clean_lines(lines, place_names))
+    geo_added = new_geography_members(existing[DIM_GEOGRAPHY], cleaned)
+    geography = existing[DIM_GEOGRAPHY].select(GEO_KEY, *GEO_COLUMNS).unionByName(geo_added)
+    keyed = fill_geography(cleaned).join(geography, GEO_COLUMNS, "left")
+    candidates = dimension_tables(keyed.where(~F.col(QUARANTINED)))
+    added = {DIM_GEOGRAPHY: geo_added, FACT_ORDER_LINEITEM: candidates[FACT_ORDER_LINEITEM]}
+    for name, table in candidates.items():
+        if name == FACT_ORDER_LINEITEM:
+            continue
+        key = STAR_COLUMNS[name][0]
+        present = existing[name].select(F.col(key).alias("_present"))
+        added[name] = table.join(present, table[key].eqNullSafe(present["_present"]), "left_anti")
+    return {name: added[name].select(*STAR_COLUMNS[name]) for name in STAR_TABLES}, keyed

@@ -191,3 +191,17 @@ COPY_COLUMN_PAIRS: list[tuple[str, str]] = [
 def export_ddl() -> str:
     """DDL string of the 53 export columns, for typed CSV reads."""
     return ", ".join(f"`{n}` {t}" for n, t in EXPORT_COLUMNS)
+
+
+def column_type(name: str) -> str:
+    """Spark SQL type of a cleaned or star column."""
+    if name in (GEO_KEY, DEVIATION):
+        return "bigint"
+    if name in DATE_COLUMNS:
+        return "timestamp_ntz"
+    return EXPORT_TYPES[name]
+
+
+def star_ddl(table: str) -> str:
+    """DDL string of one star table's columns."""
+    return ", ".join(f"`{c}` {column_type(c)}" for c in STAR_COLUMNS[table])
