@@ -12,25 +12,25 @@ MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 YEAR_MONTH_DAY = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _number(parts: Column, i: int) -> Column:
-    return F.try_element_at(parts, F.lit(i)).try_cast("int")
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parse_export_timestamp(c: Column) -> Column:
-    """Parse a date text into ``timestamp_ntz``; null when the text is null or fits no form.
+def parse_export_timestamp(name: str) -> Column:
+    """Parse the date text in column ``name`` into ``timestamp_ntz``; null when the text is
+    null or fits no accepted form.
 
-    The digit groups are pulled out once and the value is built with
-    ``try_make_timestamp_ntz``, so impossible dates (month 13, February 30, hour 24) give
-    null and the session time zone never applies.
+    The whole text must match one form's pattern. A month/day/year text is rewritten to
+    year-month-day order; either way Spark's own zone-less timestamp cast then builds the
+    value, rejecting impossible dates (month 13, February 30, hour 24). No session time zone
+    applies.
     """
-    parts = F.regexp_extract_all(c, F.lit(r"(\d+)"), 1)
-    p = [None, *[_number(parts, i) for i in range(1, 7)]]
-    mdy = F.try_make_timestamp_ntz(p[3], p[1], p[2], p[4], p[5], F.lit(0))
-    ymd = F.try_make_timestamp_ntz(p[1], p[2], p[3], p[4], p[5], p[6])
-    return (
-        F.when(c.rlike(MONTH_DAY_YEAR), mdy)
-        .when(c.rlike(YEAR_MONTH_DAY), ymd)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    c = f"`{name}`"
+    mdy, ymd = _sql_literal(MONTH_DAY_YEAR), _sql_literal(YEAR_MONTH_DAY)
+    as_ymd = f"regexp_replace({c}, {mdy}, '$3-$1-$2 $4:$5:00')"
+    return F.expr(
+        f"CASE WHEN {c} RLIKE {mdy} THEN try_cast({as_ymd} AS TIMESTAMP_NTZ) "
+        f"WHEN {c} RLIKE {ymd} THEN try_cast({c} AS TIMESTAMP_NTZ) END"
     )
 
 

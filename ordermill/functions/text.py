@@ -37,10 +37,20 @@ _WHITESPACE_CLASS = (
 )
 
 
-def null_if_token(c: Column, tokens: list[str] | None = None) -> Column:
-    """The value, or null when the whole text is one of the missing-value tokens."""
-    tokens = MISSING_VALUE_TOKENS if tokens is None else tokens
-    return F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
+def _sql_text(values: list[str]) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+_TOKEN_LIST = _sql_text(MISSING_VALUE_TOKENS)
+
+
+def null_if_token(name: str, tokens: list[str] | None = None) -> Column:
+    """Column ``name``, or null when its whole text is one of the missing-value tokens.
+
+    Built from one SQL expression, so a wide table costs one call per column to plan.
+    """
+    listed = _TOKEN_LIST if tokens is None else _sql_text(tokens)
+    return F.expr(f"CASE WHEN `{name}` IN ({listed}) THEN CAST(NULL AS STRING) ELSE `{name}` END")
 
 
 def strip_outer_whitespace(c: Column) -> Column:

@@ -40,7 +40,7 @@ def parse_dates(df: DataFrame) -> DataFrame:
     ``date_ok`` is false when either non-null text fits no accepted form; a null text is no
     failure.
     """
-    parsed = {c: parse_export_timestamp(F.col(c)) for c in DATE_COLUMNS}
+    parsed = {c: parse_export_timestamp(c) for c in DATE_COLUMNS}
     fails = [date_text_fails(F.col(c), parsed[c]) for c in DATE_COLUMNS]
     return df.withColumns(
         {
@@ -253,7 +253,7 @@ def date_parse_failures(lines: DataFrame) -> DataFrame:
         F.array(
             *[
                 F.when(
-                    date_text_fails(F.col(c), parse_export_timestamp(F.col(c))),
+                    date_text_fails(F.col(c), parse_export_timestamp(c)),
                     F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_value")),
                 )
                 for c in DATE_COLUMNS

@@ -72,7 +72,16 @@ def null_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Turn whole-value missing tokens ('', 'NA', 'N/A', 'null', ...) into nulls in text columns."""
     columns = STRING_EXPORT_COLUMNS if columns is None else columns
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: null_if_token(F.col(c)) for c in present})
+    return df.withColumns({c: null_if_token(c) for c in present})
+
+
+def typed_lines(order_lines: DataFrame) -> DataFrame:
+    """drop_id, line_no and the 53 export columns cast to their declared types."""
+    return order_lines.selectExpr(
+        "CAST(drop_id AS BIGINT) AS drop_id",
+        "CAST(line_no AS BIGINT) AS line_no",
+        *[f"CAST(`{c}` AS {EXPORT_TYPES[c]}) AS `{c}`" for c in EXPORT_NAMES],
+    )
 
 
 def accepted_lines(order_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
@@ -84,12 +93,7 @@ def accepted_lines(order_lines: DataFrame, landed_files: DataFrame) -> DataFrame
     shuffle-joins otherwise.
     """
     landings = first_landings(landed_files)
-    typed = order_lines.select(
-        F.col("drop_id").cast("bigint"),
-        F.col("line_no").cast("bigint"),
-        *[F.col(c).cast(EXPORT_TYPES[c]).alias(c) for c in EXPORT_NAMES],
-    )
-    lines = typed.join(landings, "drop_id", "inner")
+    lines = typed_lines(order_lines).join(landings, "drop_id", "inner")
     return null_tokens(lines).select("drop_id", "line_no", "file_name", "landed_at", *EXPORT_NAMES)
 
 
