@@ -22,6 +22,7 @@ from ordermill.schema import (
     FACT_ORDER_LINEITEM,
     GEO_KEY,
 )
+from ordermill.session import checkpoint
 from ordermill.sources import drop_zone
 
 
@@ -44,6 +45,14 @@ def _star(spark: SparkSession, tables_dir: str) -> star.Star:
     return star.build_star(t["order_lines"], t["landed_files"], t["place_names"])
 
 
+def _materialized_star(spark: SparkSession, tables_dir: str) -> star.Star:
+    """The star over keyed lines checkpointed once, for reports that read all seven tables
+    (each table would otherwise rescan and reclean the lines)."""
+    t = _inputs(spark, tables_dir)
+    keyed, dim = star.keyed_lines(t["order_lines"], t["landed_files"], t["place_names"])
+    return star.star_from_keyed(checkpoint(keyed), checkpoint(dim))
+
+
 # --- drop zone -----------------------------------------------------------------------------
 
 
@@ -172,22 +181,22 @@ def fact_order_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated or null primary keys of the built star."""
-    return validation.primary_key_check(_star(spark, tables_dir).tables)
+    return validation.primary_key_check(_materialized_star(spark, tables_dir).tables)
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan foreign keys of the built star."""
-    return validation.foreign_key_check(_star(spark, tables_dir).tables)
+    return validation.foreign_key_check(_materialized_star(spark, tables_dir).tables)
 
 
 def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All key problems of the built star in one report."""
-    return validation.star_integrity_report(_star(spark, tables_dir).tables)
+    return validation.star_integrity_report(_materialized_star(spark, tables_dir).tables)
 
 
 def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines read, quarantined, clean and rows per star table."""
-    return validation.load_audit_counts(_star(spark, tables_dir))
+    return validation.load_audit_counts(_materialized_star(spark, tables_dir))
 
 
 def file_lineage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
