@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import kpis, star, validation
-from ordermill.plans.sinks import write_csv, write_parquet
+from ordermill.plans.sinks import run_concurrently, write_csv, write_parquet
 from ordermill.plans.store import Commit, StarStore, output_root
 from ordermill.schema import (
     DEVIATION,
@@ -116,7 +116,8 @@ def star_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     checks find problems; the export is for inspection). Returns table_name, rows."""
     root = output_root(spark, out_dir)
     built = _checkpointed_star(spark, tables_dir)
-    written = {name: write_csv(built.tables[name], f"{root}/csv/{name}") for name in STAR_TABLES}
+    rows = run_concurrently([lambda n=name: write_csv(built.tables[n], f"{root}/csv/{n}") for name in STAR_TABLES])
+    written = dict(zip(STAR_TABLES, rows))
     return _rows(spark, "table_name", written)
 
 
@@ -138,7 +139,9 @@ def kpi_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     under ``<root>/kpi``, and return kpi, rows."""
     root = output_root(spark, out_dir)
     built = _checkpointed_star(spark, tables_dir)
-    written = {name: write_parquet(df, f"{root}/kpi/{name}") for name, df in kpi_tables(built.tables).items()}
+    tables = kpi_tables(built.tables)
+    rows = run_concurrently([lambda n=name, d=df: write_parquet(d, f"{root}/kpi/{n}") for name, df in tables.items()])
+    written = dict(zip(tables, rows))
     return _rows(spark, "kpi", written)
 
 
