@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import cleaning, conflicts, kpis, profiling, star, validation
+from ordermill.operators import cleaning, conflicts, freshness, kpis, profiling, star, validation
 from ordermill.schema import (
     DIM_CUSTOMER,
     DIM_GEOGRAPHY,
@@ -74,6 +74,13 @@ def redropped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_zone.redropped_files(t["landed_files"], t["order_lines"])
 
 
+def landing_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each accepted file landed after its newest order, and its stale lines."""
+    t = _inputs(spark, tables_dir)
+    listing = drop_zone.drop_zone_listing(t["landed_files"], t["order_lines"])
+    return freshness.landing_lag_by_file(listing, drop_zone.accepted_lines(t["order_lines"], t["landed_files"]))
+
+
 # --- cleaning --------------------------------------------------------------------------------
 
 

@@ -24,6 +24,7 @@ REFERENCE_SQL: dict[str, str] = {
     "find_anomalous_rows": cleaning_sql.FIND_ANOMALOUS_ROWS,
     "date_parse_failures": cleaning_sql.DATE_PARSE_FAILURES,
     "lookup_coverage": cleaning_sql.LOOKUP_COVERAGE,
+    "landing_lag_by_file": cleaning_sql.LANDING_LAG_BY_FILE,
     "quarantine_split": star_sql.QUARANTINE_SPLIT,
     "dim_geography": star_sql.DIM_GEOGRAPHY_SQL,
     "attach_geography_key": star_sql.ATTACH_GEOGRAPHY_KEY,

@@ -159,3 +159,19 @@ WHERE NOT EXISTS (
 )
 GROUP BY v.domain, v.value""",
 )
+
+
+LANDING_LAG_BY_FILE = "WITH " + ",\n".join(LINES_CTES) + ",\n" + (
+    f"""listing AS (
+  SELECT a.drop_id, a.file_name, a.landed_at,
+         (SELECT count(*) FROM order_lines l WHERE l.drop_id = a.drop_id) AS lines,
+         lag(a.landed_at) OVER (ORDER BY a.landed_at, a.drop_id) AS prev_landed_at
+  FROM accepted_landings a
+),
+dated AS (SELECT drop_id, {parse_sql('order_date')} AS order_ts FROM accepted_lines)
+SELECT g.drop_id, g.file_name, g.landed_at, g.lines, min(d.order_ts) AS first_order_ts, max(d.order_ts) AS last_order_ts,
+       epoch(g.landed_at) / 86400.0 - epoch(max(d.order_ts)) / 86400.0 AS lag_days,
+       count(*) FILTER (WHERE d.order_ts < g.prev_landed_at) AS stale_lines
+FROM listing g LEFT JOIN dated d ON d.drop_id = g.drop_id
+GROUP BY g.drop_id, g.file_name, g.landed_at, g.lines, g.prev_landed_at"""
+)
