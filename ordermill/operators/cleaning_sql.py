@@ -19,7 +19,8 @@ _WS = (
 def parse_sql(c: str) -> str:
     return (
         f"CASE WHEN regexp_matches({c}, '{MONTH_DAY_YEAR}') THEN try_strptime({c}, '%m/%d/%Y %H:%M') "
-        f"WHEN regexp_matches({c}, '{YEAR_MONTH_DAY}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+        f"WHEN regexp_matches({c}, '{YEAR_MONTH_DAY}') THEN coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S'), "
+        f"try_strptime({c}, '%Y-%m-%d %H:%M:%S.%f')) END"
     )
 
 

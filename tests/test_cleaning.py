@@ -25,7 +25,10 @@ def test_date_forms_and_failures(spark):
         ("2/29/2024 0:00", dt.datetime(2024, 2, 29, 0, 0)),
         ("13/45/2024 2:56", None),
         ("2024-02-30 10:00:00", None),
-        ("2023-01-13 08:16:00.000000", None),
+        ("2023-01-13 08:16:00.000000", dt.datetime(2023, 1, 13, 8, 16)),
+        ("2023-01-13 08:16:00.5", dt.datetime(2023, 1, 13, 8, 16, 0, 500000)),
+        ("2023-01-13 08:16:00.", None),
+        ("2023-01-13 08:16:00.1234567", None),
         (" 1/9/2023 22:21", None),
         ("1/9/2023 24:00", None),
         ("tbd", None),
