@@ -178,14 +178,18 @@ def _numeric_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation) and max per column.
 
-    One group per column, so each column's quartiles are merged in its own task.
+    One group per column, so each column's quartiles are merged in its own task. The
+    deviation is taken around each column's mean (a table of one row per column, broadcast),
+    which keeps it exact to double precision for large values such as ids.
     """
     columns = numeric_columns(df) if columns is None else list(columns)
     long = _numeric_long(df, columns)
+    centers = long.groupBy("column_name").agg(F.avg("value").alias("_center"))
+    long = long.join(F.broadcast(centers), "column_name")
     stats = long.groupBy("column_name").agg(
         F.count("value").cast("bigint").alias("count"),
         F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+        F.stddev_samp(F.col("value") - F.col("_center")).alias("std"),
         F.min("value").alias("min"),
         F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
