@@ -225,11 +225,18 @@ def approx_numeric_quartiles(df: DataFrame, columns: Sequence[str] | None = None
 
 
 def approx_distinct_counts(lines: DataFrame, columns: Sequence[str] = EXPORT_NAMES, rsd: float = 0.01) -> DataFrame:
-    """column_name, approx_distinct: HyperLogLog++ distinct counts of every column, one scan."""
-    agg = lines.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
-    return _explode_pairs(
-        agg,
-        [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct")) for c in columns],
+    """column_name, approx_distinct: HyperLogLog++ distinct counts of every column, one scan.
+
+    Values are exploded to (column, text) pairs and counted with one sketch per column group,
+    so each aggregation buffer holds a single sketch. A number's text form is exact, so
+    distinct values stay distinct.
+    """
+    pairs = _explode_pairs(
+        lines,
+        [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns],
+    )
+    return pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
     )
 
 
