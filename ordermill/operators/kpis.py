@@ -98,11 +98,6 @@ def order_volume_by_city(header: DataFrame, geography: DataFrame) -> DataFrame:
     return counts.join(geography, GEO_KEY, "inner").select(GEO_KEY, *GEO_COLUMNS, "orders")
 
 
-def _exact_sum(c: str) -> F.Column:
-    """Sum of a double column in decimal, so the total does not depend on row order."""
-    return F.sum(F.col(c).cast("decimal(38,18)")).cast("double")
-
-
 def line_margin_by_category(lineitem: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
     """Line volume, sales, discount, net sales and mean profit ratio per product category.
 

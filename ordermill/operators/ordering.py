@@ -31,15 +31,11 @@ def keep_first(
     included. ``order`` must be non-null and unique per row.
     """
     payload = [c for c in columns if c not in keys]
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        *[F.col(c).alias(c) for c in payload],
+    fields = [f"'_o{i}', `{c}`" for i, c in enumerate(order)] + [f"'{c}', `{c}`" for c in payload]
+    first = df.groupBy(*keys).agg(F.expr(f"min(named_struct({', '.join(fields)}))").alias("_first"))
+    return first.selectExpr(
+        *[f"`{c}`" if c in keys else f"_first.`{c}` AS `{c}`" for c in columns]
     )
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(
-        *[F.col(c) for c in keys],
-        *[F.col(f"_first.{c}").alias(c) for c in payload],
-    ).select(*columns)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

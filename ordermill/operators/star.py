@@ -42,8 +42,8 @@ def fill_geography(df: DataFrame) -> DataFrame:
 
 def _first_seen(df: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct ``keys`` with the source order of their first line, flattened to columns."""
-    first = df.groupBy(*keys).agg(F.min(F.struct(*SOURCE_ORDER)).alias("_first"))
-    return first.select(*keys, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in SOURCE_ORDER])
+    first = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(SOURCE_ORDER)}))").alias("_first"))
+    return first.selectExpr(*[f"`{k}`" for k in keys], *[f"_first.{c} AS _first_{c}" for c in SOURCE_ORDER])
 
 
 def dim_geography(cleaned: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from ordermill.operators.cleaning_sql import CLEAN_CTES
 from ordermill.schema import (
     DIM_CUSTOMER,
-    DIM_GEOGRAPHY,
     DIM_PRODUCT,
     DIM_PRODUCT_CATEGORY,
     DIM_PRODUCT_DEPARTMENT,
