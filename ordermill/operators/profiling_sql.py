@@ -73,9 +73,10 @@ _NUMERIC = [c for c, t in _CLEAN_TYPED if t in ("bigint", "double")]
 DESCRIBE_NUMERIC = compose(
     CLEAN_CTES,
     "\nUNION ALL\n".join(
-        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
-        f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
-        f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM cleaned"
+        f"SELECT '{c}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x - m) AS std, "
+        f"CAST(min(x) AS DOUBLE) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, "
+        f"quantile_cont(x, 0.75) AS q75, CAST(max(x) AS DOUBLE) AS max "
+        f"FROM (SELECT {c} AS x, avg({c}) OVER () AS m FROM cleaned)"
         for c in _NUMERIC
     ),
 )
