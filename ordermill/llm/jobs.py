@@ -3,10 +3,12 @@ full result over the whole table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import exact_copies as copies
-from ordermill.llm import mixing, near_copies
+from ordermill.llm import decontamination, mixing, near_copies, token_files, web_archives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +28,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the documents with equal texts stays."""
     return copies.exact_copies(_table(spark, tables_dir, "documents"))
+
+
+def token_files_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the token files of the corpus. The tokenizer is
+    ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.tokenized(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive record of each web page."""
+    return web_archives.archived_pages(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document comes from benchmark items."""
+    return decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
