@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import exact_copies as copies
-from ordermill.llm import decontamination, mixing, near_copies, token_files, web_archives
+from ordermill.llm import decontamination, licences, mixing, near_copies, repeated_passages, token_files, web_archives
+from ordermill.llm import toxicity as toxic
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items."""
     return decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that appeared before."""
+    return repeated_passages.without_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a model fitted on the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    return toxic.toxicity(docs, toxic.learn(docs, _table(spark, tables_dir, "labels")))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in the documents."""
+    return licences.licence_notices(_table(spark, tables_dir, "documents"))

@@ -91,7 +91,8 @@ def drawn_blocks(targets: DataFrame, seed: int, block_words: int = BLOCK_WORDS,
     )
     chunks = plan.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), _whole((F.col("slots") - 1) / CHUNK))))
     begin = F.col("chunk") * CHUNK
-    slots = chunks.repartition("source", "chunk").withColumn(
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "source", "chunk").withColumn(
         "slot", F.explode(F.sequence(begin, F.least(begin + CHUNK, F.col("slots")) - 1))
     )
     turn = _whole(F.col("slot") / F.col("blocks"))
@@ -116,7 +117,8 @@ def taken_parts(docs: DataFrame, targets_of: DataFrame, places: DataFrame, seed:
     low = F.greatest(F.col("begin"), F.col("block") * block_words)
     high = F.least(end, (F.col("block") + 1) * block_words)
     parts = cut.withColumn("from_word", low - F.col("begin")).withColumn("words", high - low)
-    return parts.join(times, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left").withColumn(
+    # Spark cannot know how many rows a sequence makes, so it must not broadcast them.
+    return parts.join(times.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left").withColumn(
         "times", F.coalesce("times", F.lit(0))
     )
 

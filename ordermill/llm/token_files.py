@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 from typing import IO
 
 import numpy as np
@@ -30,29 +31,62 @@ from ordermill.llm import files
 MAGIC = b"OMTOK001"
 CHUNK_IDS = 65_536
 END_ID = 1
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
-class Encoder(dict):
-    """Token ids by piece between ASCII white space, as little-endian 32-bit integers.
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space, a text's ids are those of its pieces, so each distinct
-    piece is encoded once."""
+    For tokenizers that ignore case and drop white space, as ``word_bpe_49k.json`` does, a text's
+    ids are those of its pieces between white space. Each distinct piece is encoded once and
+    remembered; new ones that are all letters are encoded together, in one text."""
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        self.known: dict[bytes, bytes] = {}
+
+    def _one(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``, which are all letters."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)) * 4
+        if len(counts) != len(words):  # a letter fell apart in lower case
+            return [self._one(word) for word in words]
+        ids, ends = np.array(encoded.ids, "<u4").tobytes(), np.cumsum(counts).tolist()
+        return [ids[low:high] for low, high in zip([0, *ends], ends)]
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        if len(self.known) + len(pieces) > REMEMBERED:
+            self.known.clear()
+        marks = {"": b"", ".": self._one("."), ",": self._one(",")}
+        words: dict[str, list[tuple[bytes, str]]] = {}
+        for piece in pieces:
+            text = piece.decode()
+            mark = text[-1] if text[-1] in ".," else ""
+            word = text.removesuffix(mark)
+            if word.isalpha():
+                words.setdefault(word, []).append((piece, mark))
+            else:
+                self.known[piece] = self._one(text)
+        for some in batched(words, 1000):
+            for word, ids in zip(some, self._words(list(some)), strict=True):
+                self.known.update((piece, ids + marks[mark]) for piece, mark in words[word])
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        data = (text.encode() for text in texts)
+        # Special tokens are matched as they are written, all others in lower case.
+        split = [(text if b"<|" in text else text.lower()).split() for text in data]
+        new = set().union(*split).difference(self.known)
+        if new:
+            self._learn(new)
+            if missing := set().union(*split).difference(self.known):  # what was just forgotten
+                self._learn(missing)
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 class ChunkWriter:
@@ -135,10 +169,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with files.written(path) as out:
             writer = ChunkWriter(out)
             while first is not None:
-                for doc_id, text in zip(*first.columns, strict=True):
-                    ids = encoder.ids(text.as_py() or "") + last
-                    writer.add(doc_id.as_py(), ids)
-                    total += len(ids) // 4
+                for low in range(0, first.num_rows, 64):
+                    doc_ids, texts = first.slice(low, 64).to_pydict().values()
+                    for doc_id, ids in zip(doc_ids, encoder.ids([text or "" for text in texts]), strict=True):
+                        writer.add(doc_id, ids + last)
+                        total += len(ids) // 4 + 1
                 first = next(batches, None)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_ids": [total]})
@@ -164,7 +199,7 @@ def read_token_files(written: DataFrame) -> DataFrame:
                 columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(crcs, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = placed.select("path", "start").repartition(F.col("path"))
+    spread = placed.select("path", "start").repartition(max(1, written.count()), "path")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -159,7 +159,7 @@ def normalised(archives: DataFrame, folder: str) -> DataFrame:
                 out.writelines(json.dumps({k: v for k, v in entry.items() if k not in ("part", "path")}).encode() + b"\n" for entry in index)
             yield pa.RecordBatch.from_pylist(index)
 
-    return staging.staged(archives.repartition(F.col("path")).mapInArrow(run, INDEX_COLUMNS), "archive-index")
+    return staging.staged(archives.repartition(max(1, archives.count()), "path").mapInArrow(run, INDEX_COLUMNS), "archive-index")
 
 
 def _page(name: str) -> int | None:
@@ -203,7 +203,8 @@ def read_records(index: DataFrame) -> DataFrame:
     out = pa.schema(
         [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
     )
-    spread = index.select("path", "offset", "n_bytes").repartition("path").sortWithinPartitions("path", "offset")
+    files_there = index.select("path").distinct().count()
+    spread = index.select("path", "offset", "n_bytes").repartition(max(1, files_there), "path").sortWithinPartitions("path", "offset")
     return spread.mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
