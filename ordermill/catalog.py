@@ -22,7 +22,7 @@ from ordermill.schema import (
     FACT_ORDER_LINEITEM,
     GEO_KEY,
 )
-from ordermill.session import checkpoint
+from ordermill.staging import staged
 from ordermill.sources import drop_zone
 
 
@@ -46,11 +46,11 @@ def _star(spark: SparkSession, tables_dir: str) -> star.Star:
 
 
 def _materialized_star(spark: SparkSession, tables_dir: str) -> star.Star:
-    """The star over keyed lines checkpointed once, for reports that read all seven tables
+    """The star over keyed lines staged once, for reports that read all seven tables
     (each table would otherwise rescan and reclean the lines)."""
     t = _inputs(spark, tables_dir)
     keyed, dim = star.keyed_lines(t["order_lines"], t["landed_files"], t["place_names"])
-    return star.star_from_keyed(checkpoint(keyed), checkpoint(dim))
+    return star.star_from_keyed(staged(keyed, "keyed-lines"), staged(dim, "geography"))
 
 
 # --- drop zone -----------------------------------------------------------------------------
@@ -201,11 +201,6 @@ def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.star_integrity_report(_materialized_star(spark, tables_dir).tables)
 
 
-def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines read, quarantined, clean and rows per star table."""
-    return validation.load_audit_counts(_materialized_star(spark, tables_dir))
-
-
 def file_lineage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted file: lines read, quarantined by reason, loaded."""
     t = _inputs(spark, tables_dir)

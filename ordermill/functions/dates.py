@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted forms, matched against the whole text (no surrounding spaces):
+# The two accepted forms, matched against the whole text (no surrounding spaces or line breaks):
 # month/day/year hour:minute, e.g. '1/9/2023 22:21', and the fixed-width
 # year-month-day hour:minute:second, e.g. '2023-01-09 22:21:00'. Some exports write the
 # second form with a fractional part ('2023-01-09 22:21:00.000000'); it is the same form and
 # is accepted, up to microseconds.
-MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-YEAR_MONTH_DAY = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+YEAR_MONTH_DAY = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
 
 
 def _sql_literal(text: str) -> str:

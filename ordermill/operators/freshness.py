@@ -6,7 +6,7 @@ landing, change KPIs that were already published. This report sizes both per fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_export_timestamp
@@ -33,7 +33,12 @@ def landing_lag_by_file(listing: DataFrame, lines: DataFrame) -> DataFrame:
         F.max("order_ts").alias("last_order_ts"),
         F.count_if(F.col("order_ts") < F.col("prev_landed_at")).alias("stale_lines"),
     )
-    lag = (F.unix_timestamp(F.col("landed_at").cast("timestamp")) - F.unix_timestamp(F.col("last_order_ts").cast("timestamp")))
+
+    def seconds(c: str) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    # By date and time of day, as no time zone applies.
+    lag = F.datediff("landed_at", "last_order_ts") * SECONDS_PER_DAY + seconds("landed_at") - seconds("last_order_ts")
     return landings.join(per_file, "drop_id", "left").select(
         "drop_id",
         "file_name",

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill import staging
 
 # Columns that spell out source order: landing time, then landing id, then line number.
 SOURCE_ORDER = ["landed_at", "drop_id", "line_no"]
@@ -44,9 +44,8 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Rows are range-partitioned and sorted by ``order``; each partition's row count is
     collected into a table with one row per partition (its size is bounded by the partition
     count, so it is safe to broadcast) and turned into offsets. No single task ever holds
-    all rows. The sorted frame is persisted, so the counts and the numbered rows read one
-    cached lineage: partition ids and positions stay fixed even when lost partitions are
-    recomputed, since the sort key is unique.
+    all rows. The sorted rows are staged, so the counts and the numbered rows read the same
+    partitions, and every call sees the input as it is by then.
     """
     ordered = (
         df.repartitionByRange(*order)
@@ -54,7 +53,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = staging.staged(ordered, "ordered-rows")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

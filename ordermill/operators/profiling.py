@@ -19,7 +19,6 @@ from ordermill.schema import COPY_COLUMN_PAIRS, EXPORT_COLUMNS, EXPORT_NAMES
 
 # Largest number of distinct column values a zero-filled cross-tab accepts; the grid it
 # returns grows with this count times the row values.
-MAX_CROSSTAB_VALUES = 10000
 
 
 def _explode_pairs(df: DataFrame, pairs: Sequence[Column], alias: str = "p") -> DataFrame:
@@ -175,6 +174,12 @@ def _numeric_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_every_column(stats: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+    """``stats`` with a row for each of ``columns``, also when no line gave one."""
+    names = stats.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(stats, "column_name", "left").na.fill(0, [count])
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation) and max per column.
 
@@ -194,7 +199,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    return _with_every_column(stats, columns, "count").select(
         "column_name",
         "count",
         "mean",
@@ -215,7 +220,7 @@ def approx_numeric_quartiles(df: DataFrame, columns: Sequence[str] | None = None
         F.count("value").cast("bigint").alias("count"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )
-    return stats.select(
+    return _with_every_column(stats, columns, "count").select(
         "column_name",
         "count",
         F.col("_q")[0].alias("q25"),
@@ -235,9 +240,8 @@ def approx_distinct_counts(lines: DataFrame, columns: Sequence[str] = EXPORT_NAM
         lines,
         [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns],
     )
-    return pairs.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct")
-    )
+    found = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"))
+    return _with_every_column(found, columns, "approx_distinct")
 
 
 def approx_top_values(df: DataFrame, support: float = 0.01) -> DataFrame:
@@ -260,24 +264,14 @@ def approx_top_values(df: DataFrame, support: float = 0.01) -> DataFrame:
 def crosstab(df: DataFrame, row: str, column: str, count_name: str = "lines") -> DataFrame:
     """Zero-filled counts of every (row value, column value) pair; null keys are left out.
 
-    The distinct column values (bounded by MAX_CROSSTAB_VALUES, like a pivot) are read to
-    the driver and each distinct row value is expanded over them, then the observed counts
-    are joined in.
+    Only the counts' own distinct values meet: each row value is expanded over the set of
+    column values, and the observed counts are joined in.
     """
     base = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    counts = base.groupBy(row, column).agg(F.count(F.lit(1)).alias(count_name))
-    values = [r[0] for r in counts.select(column).distinct().limit(MAX_CROSSTAB_VALUES + 1).collect()]
-    if len(values) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"{column} has more than {MAX_CROSSTAB_VALUES} distinct values")
-    col_type = df.schema[column].dataType
-    if not values:
-        return counts.select(row, column, F.col(count_name).cast("bigint"))
-    grid = counts.select(row).distinct().select(
-        row, F.explode(F.array(*[F.lit(v).cast(col_type) for v in values])).alias(column)
-    )
-    return grid.join(counts, [row, column], "left").select(
-        row, column, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)
-    )
+    counts = base.groupBy(row, column).agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
+    values = counts.agg(F.collect_set(column).alias("_values")).scalar()
+    grid = counts.select(row).distinct().withColumn("_values", values).select(row, F.explode("_values").alias(column))
+    return grid.join(counts, [row, column], "left").na.fill(0, [count_name])
 
 
 def duplicate_column_pairs(lines: DataFrame, pairs: Sequence[tuple[str, str]] = COPY_COLUMN_PAIRS) -> DataFrame:

@@ -6,7 +6,7 @@ publishes the seven tables plus the quarantine as one new generation of the stor
 only what they add. The exports and the KPI refresh write what reporting tools read.
 
 The cleaned, keyed lines feed seven tables, two key checks, the quarantine and the audit, so
-they are checkpointed once (in the cluster's checkpoint folder) rather than recomputed.
+they are staged once in the shared checkpoint folder rather than recomputed.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from ordermill.schema import (
     DEVIATION,
     DIM_GEOGRAPHY,
     FACT_ORDER_HEADER,
+    FACT_ORDER_LINEITEM,
     GEO_KEY,
     QUARANTINE_ORDER_COLUMNS,
     STAR_TABLES,
 )
-from ordermill.session import checkpoint
 from ordermill.sources import drop_zone
+from ordermill.staging import staged
 
 QUARANTINE_PARTITION = "source_file"
 
@@ -46,20 +47,29 @@ def quarantine_rows(keyed: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> int:
-    """One header CSV folder per source file that has rejected lines; each replaces that
-    file's earlier output only."""
-    return write_csv(rejected.withColumn(QUARANTINE_PARTITION, F.col("_src_file")), path, QUARANTINE_PARTITION)
+def write_quarantine(rejected: DataFrame, path: str, whole: bool = False) -> int:
+    """One header CSV folder per source file that has rejected lines. Each replaces that file's
+    earlier output only, or, with ``whole``, all together replace all earlier output."""
+    return write_csv(rejected.withColumn(QUARANTINE_PARTITION, F.col("_src_file")), path, QUARANTINE_PARTITION, whole)
 
 
-def _checkpointed_star(spark: SparkSession, tables_dir: str) -> star.Star:
+def _staged_star(spark: SparkSession, tables_dir: str) -> star.Star:
     t = drop_zone.read_tables(spark, tables_dir)
     keyed, dim = star.keyed_lines(t["order_lines"], t["landed_files"], t["place_names"])
-    return star.star_from_keyed(checkpoint(keyed), checkpoint(dim))
+    return star.star_from_keyed(staged(keyed, "keyed-lines"), staged(dim, "geography"))
 
 
-def _keys_ok(tables: dict[str, DataFrame]) -> bool:
-    return validation.primary_key_check(tables).isEmpty() and validation.foreign_key_check(tables).isEmpty()
+def _stops_load(findings: DataFrame) -> bool:
+    """Whether key findings forbid publishing. Files repeat lines, so repeated line-item keys
+    are expected, and so are orphan foreign keys; any other finding means a broken build."""
+    expected = (F.col("check") == "foreign") | ((F.col("table_name") == FACT_ORDER_LINEITEM) & F.col("key_value").isNotNull())
+    return not findings.where(~expected).isEmpty()
+
+
+def _record(frame: DataFrame, path: str, **about: object) -> None:
+    """Append the rows of one run to a log."""
+    now = F.lit(dt.datetime.now()).cast("timestamp_ntz")
+    frame.withColumns({**{k: F.lit(v) for k, v in about.items()}, "run_at": now}).write.mode("append").parquet(path)
 
 
 def _rows(spark: SparkSession, name_col: str, rows: dict[str, int], extra: dict | None = None) -> DataFrame:
@@ -71,27 +81,21 @@ def _rows(spark: SparkSession, name_col: str, rows: dict[str, int], extra: dict
 
 def star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every accepted landing, clean, key, quarantine, build and check the star, then
-    publish it and the quarantine as one new generation when both key checks are empty.
+    publish it and the quarantine as one new generation unless a key finding forbids it.
 
     Returns table_name, rows (as built) and written for the seven tables and 'quarantine'.
-    When a check finds anything nothing is written and earlier output stays current. The
-    audit counts of every run are appended to ``<root>/_audit`` either way.
+    When a finding forbids it nothing is written and earlier output stays current. Either way
+    all findings are appended to ``<root>/_findings`` and the counts to ``<root>/_audit``.
     """
     root = output_root(spark, out_dir)
-    built = _checkpointed_star(spark, tables_dir)
+    built = _staged_star(spark, tables_dir)
     counts = {r.table_name: r.rows for r in validation.table_counts(built.tables).collect()}
     rejected = quarantine_rows(built.keyed)
     counts["quarantine"] = rejected.count()
-    ok = _keys_ok(built.tables)
-    run_id = uuid.uuid4().hex
-    (
-        validation.load_audit_counts(built)
-        .withColumns(
-            {"run_id": F.lit(run_id), "written": F.lit(ok), "run_at": F.lit(dt.datetime.now()).cast("timestamp_ntz")}
-        )
-        .write.mode("append")
-        .parquet(f"{root}/_audit")
-    )
+    findings = staged(validation.star_integrity_report(built.tables), "key-findings")
+    ok, run_id = not _stops_load(findings), uuid.uuid4().hex
+    _record(findings, f"{root}/_findings", run_id=run_id)
+    _record(validation.load_audit_counts(built), f"{root}/_audit", run_id=run_id, written=ok)
     if ok:
         store = StarStore(spark, f"{root}/star")
         generation = store.new_generation()
@@ -105,17 +109,25 @@ def quarantine_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the rejected lines as header CSV, one folder per source file with rejects, and
     return them."""
     root = output_root(spark, out_dir)
-    built = _checkpointed_star(spark, tables_dir)
+    built = _staged_star(spark, tables_dir)
     rejected = quarantine_rows(built.keyed)
-    write_quarantine(rejected, f"{root}/quarantine")
+    write_quarantine(rejected, f"{root}/quarantine", whole=True)
     return rejected
 
 
+def load_audit_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines read, quarantined and clean, and rows per star table; appended to
+    ``<root>/_audit`` as the counts of a run that wrote nothing."""
+    counts = staged(validation.load_audit_counts(_staged_star(spark, tables_dir)), "audit-counts")
+    _record(counts, f"{output_root(spark, out_dir)}/_audit", run_id=uuid.uuid4().hex, written=False)
+    return counts
+
+
 def star_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each built star table as a header CSV folder named after it (also when key
     checks find problems; the export is for inspection). Returns table_name, rows."""
     root = output_root(spark, out_dir)
-    built = _checkpointed_star(spark, tables_dir)
+    built = _staged_star(spark, tables_dir)
     rows = run_concurrently([lambda n=name: write_csv(built.tables[n], f"{root}/csv/{n}") for name in STAR_TABLES])
     written = dict(zip(STAR_TABLES, rows))
     return _rows(spark, "table_name", written)
@@ -138,7 +150,7 @@ def kpi_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Compute the four delivery KPI tables from the built star, replace their written copies
     under ``<root>/kpi``, and return kpi, rows."""
     root = output_root(spark, out_dir)
-    built = _checkpointed_star(spark, tables_dir)
+    built = _staged_star(spark, tables_dir)
     tables = kpi_tables(built.tables)
     rows = run_concurrently([lambda n=name, d=df: write_parquet(d, f"{root}/kpi/{n}") for name, df in tables.items()])
     written = dict(zip(tables, rows))
@@ -164,7 +176,7 @@ def incremental_star_upsert(
 
     Batch 1 holds the build; batch 2 only the rows the later landings add (new geography
     members with the next keys, new dimension keys, new headers, all new line items). Each
-    batch is published after both key checks pass over the tables it completes. The default
+    batch is published unless a key finding on the tables it completes forbids it. The default
     cutoff is the middle landing. Returns table_name, rows after the merge; the result does
     not depend on the cutoff.
     """
@@ -177,16 +189,16 @@ def incremental_star_upsert(
     generation = store.new_generation()
 
     keyed, dim = star.keyed_from_lines(lines.where(before), t["place_names"])
-    base = star.star_from_keyed(checkpoint(keyed), dim)
+    base = star.star_from_keyed(staged(keyed, "keyed-lines"), dim)
     store.write_batch(generation, 1, base.tables)
-    staged = store.read(_staged(generation, 1))
-    if _keys_ok(staged):
+    built = store.read(_staged(generation, 1))
+    if not _stops_load(validation.star_integrity_report(built)):
         store.commit(generation, 1, "load")
 
-    added, _ = star.star_additions(staged, lines.where(~before), t["place_names"])
+    added, _ = star.star_additions(built, lines.where(~before), t["place_names"])
     store.write_batch(generation, 2, added)
     merged = store.read(_staged(generation, 2))
-    if _keys_ok(merged):
+    if not _stops_load(validation.star_integrity_report(merged)):
         store.commit(generation, 2, "merge")
     counts = {r.table_name: r.rows for r in validation.table_counts(merged).collect()}
     return _rows(spark, "table_name", {n: counts[n] for n in STAR_TABLES})

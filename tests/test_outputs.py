@@ -46,14 +46,17 @@ def test_star_load_writes_when_checks_pass(spark, clean_tables, tmp_path):
     assert folders == ["source_file=a.csv", "source_file=b.csv"]
 
 
-def test_star_load_keeps_old_output_when_checks_fail(spark, clean_tables, tmp_path, data_root):
+def test_star_load_keeps_old_output_when_a_finding_stops_it(spark, clean_tables, tmp_path):
     out = str(tmp_path / "out")
     loads.star_load(spark, clean_tables, out).collect()
     before = StarStore(spark, f"{out}/star").current()
-    # The real tables repeat line items, so the primary-key check stops the write.
-    result = loads.star_load(spark, f"{data_root}/sf0.001", out).collect()
+    folder = str(tmp_path / "broken")
+    rows = [{"order_item_id": 1, "order_id": None}, {"order_item_id": 1, "order_id": 2, "line_no": 2}]
+    _write_tables(folder, B.lines(spark, rows), B.landings(spark, [(1, "raw/", "a.csv", 0)]), B.places(spark))
+    result = loads.star_load(spark, folder, out).collect()
     assert not any(r.written for r in result)
     assert StarStore(spark, f"{out}/star").current() == before
+    assert {r.table_name for r in spark.read.parquet(f"{out}/_findings").collect()} >= {"Fact_Order_Header", "Fact_Order_LineItem"}
     audit = spark.read.parquet(f"{out}/_audit")
     assert audit.select("run_id").distinct().count() == 2
 
@@ -88,7 +91,7 @@ def test_kpi_refresh_writes_four_tables(spark, clean_tables, tmp_path):
 
 def test_incremental_merge_equals_full_build(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
-    full = {r.stage: r.rows for r in catalog.load_audit_counts(spark, folder).collect()}
+    full = {r.stage: r.rows for r in loads.load_audit_counts(spark, folder).collect()}
     import datetime as dt
 
     for cutoff in (None, dt.datetime(2024, 1, 1)):
