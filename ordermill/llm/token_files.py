@@ -31,7 +31,7 @@ from ordermill.llm import files
 MAGIC = b"OMTOK001"
 CHUNK_IDS = 65_536
 END_ID = 1
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class Encoder:
@@ -61,8 +61,6 @@ class Encoder:
         return [ids[low:high] for low, high in zip([0, *ends], ends)]
 
     def _learn(self, pieces: set[bytes]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
         marks = {"": b"", ".": self._one("."), ",": self._one(",")}
         words: dict[str, list[tuple[bytes, str]]] = {}
         for piece in pieces:
@@ -81,11 +79,11 @@ class Encoder:
         data = (text.encode() for text in texts)
         # Special tokens are matched as they are written, all others in lower case.
         split = [(text if b"<|" in text else text.lower()).split() for text in data]
-        new = set().union(*split).difference(self.known)
-        if new:
+        pieces = set().union(*split)
+        if len(self.known) + len(pieces) > REMEMBERED:
+            self.known.clear()
+        if new := pieces.difference(self.known):
             self._learn(new)
-            if missing := set().union(*split).difference(self.known):  # what was just forgotten
-                self._learn(missing)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
@@ -169,8 +167,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with files.written(path) as out:
             writer = ChunkWriter(out)
             while first is not None:
-                for low in range(0, first.num_rows, 64):
-                    doc_ids, texts = first.slice(low, 64).to_pydict().values()
+                for low in range(0, first.num_rows, 256):
+                    doc_ids, texts = first.slice(low, 256).to_pydict().values()
                     for doc_id, ids in zip(doc_ids, encoder.ids([text or "" for text in texts]), strict=True):
                         writer.add(doc_id, ids + last)
                         total += len(ids) // 4 + 1
