@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import cleaning, conflicts, freshness, kpis, profiling, star, validation
+from ordermill.operators import cleaning, conflicts, freshness, history, kpis, profiling, star, validation
 from ordermill.schema import (
     DIM_CUSTOMER,
     DIM_GEOGRAPHY,
@@ -45,6 +45,11 @@ def _star(spark: SparkSession, tables_dir: str) -> star.Star:
     return star.build_star(t["order_lines"], t["landed_files"], t["place_names"])
 
 
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines outside the quarantine, for tables that need no geography key."""
+    return star.clean_part(_cleaned(spark, tables_dir))
+
+
 def _materialized_star(spark: SparkSession, tables_dir: str) -> star.Star:
     """The star over keyed lines staged once, for reports that read all seven tables
     (each table would otherwise rescan and reclean the lines)."""
@@ -158,22 +163,22 @@ def attach_geography_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension from first clean lines."""
-    return _star(spark, tables_dir).tables[DIM_CUSTOMER]
+    return star.table_from_clean(_clean(spark, tables_dir), DIM_CUSTOMER)
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dimension from first clean lines."""
-    return _star(spark, tables_dir).tables[DIM_PRODUCT]
+    return star.table_from_clean(_clean(spark, tables_dir), DIM_PRODUCT)
 
 
 def dim_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category dimension from first clean lines."""
-    return _star(spark, tables_dir).tables[DIM_PRODUCT_CATEGORY]
+    return star.table_from_clean(_clean(spark, tables_dir), DIM_PRODUCT_CATEGORY)
 
 
 def dim_product_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department dimension from first clean lines."""
-    return _star(spark, tables_dir).tables[DIM_PRODUCT_DEPARTMENT]
+    return star.table_from_clean(_clean(spark, tables_dir), DIM_PRODUCT_DEPARTMENT)
 
 
 def fact_order_header(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +188,7 @@ def fact_order_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_order_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-item fact: every clean line."""
-    return _star(spark, tables_dir).tables[FACT_ORDER_LINEITEM]
+    return star.table_from_clean(_clean(spark, tables_dir), FACT_ORDER_LINEITEM)
 
 
 def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,9 +228,7 @@ def duplicate_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose clean lines disagree on a customer field."""
-    return conflicts.customer_attribute_conflicts(star.add_quarantine_flags(_cleaned(spark, tables_dir)).where(
-        ~F.col(star.QUARANTINED)
-    ))
+    return conflicts.customer_attribute_conflicts(_clean(spark, tables_dir))
 
 
 def order_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,31 +241,27 @@ def order_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of non-cancelled orders on time or early, per shipping mode and market."""
-    s = _star(spark, tables_dir)
-    return kpis.on_time_rate(s.tables[FACT_ORDER_HEADER], s.tables[DIM_GEOGRAPHY])
+    return kpis.on_time_rate(star.orders_with_places(_clean(spark, tables_dir)))
 
 
 def late_risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-risk flagged orders per region and shipping mode."""
-    s = _star(spark, tables_dir)
-    return kpis.late_risk_distribution(s.tables[FACT_ORDER_HEADER], s.tables[DIM_GEOGRAPHY])
+    return kpis.late_risk_distribution(star.orders_with_places(_clean(spark, tables_dir)))
 
 
 def lead_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean shipping days and deviation."""
-    return kpis.lead_time_trend(_star(spark, tables_dir).tables[FACT_ORDER_HEADER])
+    return kpis.lead_time_trend(star.orders_with_places(_clean(spark, tables_dir)))
 
 
 def order_volume_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and share per market."""
-    s = _star(spark, tables_dir)
-    return kpis.order_volume_by_market(s.tables[FACT_ORDER_HEADER], s.tables[DIM_GEOGRAPHY])
+    return kpis.order_volume_by_market(star.orders_with_places(_clean(spark, tables_dir)))
 
 
 def order_volume_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per market and country."""
-    s = _star(spark, tables_dir)
-    return kpis.order_volume_by_country(s.tables[FACT_ORDER_HEADER], s.tables[DIM_GEOGRAPHY])
+    return kpis.order_volume_by_country(star.orders_with_places(_clean(spark, tables_dir)))
 
 
 def order_volume_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,10 +272,24 @@ def order_volume_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line volume, sales and margin per product category."""
-    s = _star(spark, tables_dir)
-    return kpis.line_margin_by_category(
-        s.tables[FACT_ORDER_LINEITEM], s.tables[DIM_PRODUCT], s.tables[DIM_PRODUCT_CATEGORY]
-    )
+    clean = _clean(spark, tables_dir)
+    tables = [star.table_from_clean(clean, n) for n in (FACT_ORDER_LINEITEM, DIM_PRODUCT, DIM_PRODUCT_CATEGORY)]
+    return kpis.line_margin_by_category(*tables)
+
+
+def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True totals per order, each line item counted once."""
+    return kpis.order_totals(_clean(spark, tables_dir))
+
+
+def kpi_restatement(spark: SparkSession, tables_dir: str, delay_days: int = 30) -> DataFrame:
+    """How files that landed late changed the delivery figures published per month."""
+    return kpis.kpi_restatement(_clean(spark, tables_dir), delay_days)
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer's details and the time it held."""
+    return history.customer_history(_clean(spark, tables_dir))
 
 
 # --- profiles --------------------------------------------------------------------------------
@@ -374,3 +387,15 @@ def constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_flag_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mismatches between late_delivery_risk and its definition, per status."""
     return profiling.late_flag_consistency(_lines(spark, tables_dir))
+
+
+def hot_key_share(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The customers, products and places with the most lines, and their share of all lines."""
+    lines = _lines(spark, tables_dir)
+    places = star.geography_lines(_cleaned(spark, tables_dir)).select(F.col(GEO_KEY).alias("key_value"), "lines")
+    counts = {
+        "customer": profiling.lines_per_key(lines, "customer_id"),
+        "product": profiling.lines_per_key(lines, "product_card_id"),
+        "place": places,
+    }
+    return profiling.hot_key_share(counts, k)

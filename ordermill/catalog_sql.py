@@ -50,6 +50,10 @@ REFERENCE_SQL: dict[str, str] = {
     "order_volume_by_country": kpis_sql.ORDER_VOLUME_BY_COUNTRY,
     "order_volume_by_city": kpis_sql.ORDER_VOLUME_BY_CITY,
     "line_margin_by_category": kpis_sql.LINE_MARGIN_BY_CATEGORY,
+    "order_totals": kpis_sql.ORDER_TOTALS,
+    "kpi_restatement": kpis_sql.KPI_RESTATEMENT,
+    "customer_history": star_sql.CUSTOMER_HISTORY,
+    "hot_key_share": profiling_sql.HOT_KEY_SHARE,
     "profile_shape": profiling_sql.PROFILE_SHAPE,
     "profile_columns": profiling_sql.PROFILE_COLUMNS,
     "null_percentages": profiling_sql.NULL_PERCENTAGES,

@@ -1,30 +1,39 @@
 """Delivery KPIs over the order header, at order grain.
 
-Market and region live only in the geography dimension, so most KPIs join the header to it
-on Geography_Key. The dimension has one row per place, so the join broadcasts it when its
-measured size allows; every aggregate is map-side combined before its shuffle.
+The KPIs by market, region or country take orders with their place columns: straight from the
+cleaned lines (``star.orders_with_places``), or from a built star through ``with_places``. Every
+aggregate is map-side combined before its shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.ordering import keep_first
 from ordermill.schema import DEVIATION, GEO_COLUMNS, GEO_KEY
 
 CANCELLED = "Shipping canceled"
 
 
-def _with_places(header: DataFrame, geography: DataFrame) -> DataFrame:
+def with_places(header: DataFrame, geography: DataFrame) -> DataFrame:
+    """Order headers with the place columns of their Geography_Key."""
     return header.join(geography, GEO_KEY, "left")
 
 
-def on_time_rate(header: DataFrame, geography: DataFrame) -> DataFrame:
+def _not_cancelled() -> Column:
+    return ~F.col("delivery_status").eqNullSafe(CANCELLED)
+
+
+def _on_time() -> Column:
+    return _not_cancelled() & (F.col(DEVIATION) <= 0)
+
+
+def on_time_rate(orders: DataFrame) -> DataFrame:
     """Per shipping mode and market: orders, non-cancelled orders, those with deviation at
     most 0, and their share (null when no order is non-cancelled)."""
-    not_cancelled = ~F.col("delivery_status").eqNullSafe(CANCELLED)
-    on_time = not_cancelled & (F.col(DEVIATION) <= 0)
-    agg = _with_places(header, geography).groupBy("shipping_mode", "market").agg(
+    not_cancelled, on_time = _not_cancelled(), _on_time()
+    agg = orders.groupBy("shipping_mode", "market").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(not_cancelled).alias("non_cancelled"),
         F.count_if(on_time).alias("on_time"),
@@ -39,10 +48,10 @@ def on_time_rate(header: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
-def late_risk_distribution(header: DataFrame, geography: DataFrame) -> DataFrame:
+def late_risk_distribution(orders: DataFrame) -> DataFrame:
     """Per order region and shipping mode (the carrier stand-in): orders, flagged orders and
     the flagged share."""
-    agg = _with_places(header, geography).groupBy("order_region", "shipping_mode").agg(
+    agg = orders.groupBy("order_region", "shipping_mode").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("late_delivery_risk") == 1).alias("flagged"),
     )
@@ -71,22 +80,22 @@ def lead_time_trend(header: DataFrame) -> DataFrame:
     )
 
 
-def order_volume_by_market(header: DataFrame, geography: DataFrame) -> DataFrame:
+def order_volume_by_market(orders: DataFrame) -> DataFrame:
     """Orders per market and each market's share of all orders.
 
     The share's denominator is a window over the already aggregated rows (one per market).
     """
-    counts = _with_places(header, geography).groupBy("market").agg(F.count(F.lit(1)).alias("orders"))
+    counts = orders.groupBy("market").agg(F.count(F.lit(1)).alias("orders"))
     total = F.sum("orders").over(Window.partitionBy())
     return counts.select(
         "market", F.col("orders").cast("bigint"), (F.col("orders") / total).alias("share")
     )
 
 
-def order_volume_by_country(header: DataFrame, geography: DataFrame) -> DataFrame:
+def order_volume_by_country(orders: DataFrame) -> DataFrame:
     """Orders per market and order country."""
     return (
-        _with_places(header, geography)
+        orders
         .groupBy("market", "order_country")
         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     )
@@ -135,3 +144,46 @@ def line_margin_by_category(lineitem: DataFrame, product: DataFrame, category: D
         (F.col("sales") - F.col("discount")).cast("double").alias("net_sales"),
         F.try_divide(F.col("ratio_sum").cast("double"), F.col("ratio_n")).alias("avg_profit_ratio"),
     )
+
+
+def kpi_restatement(clean: DataFrame, delay_days: int = 30) -> DataFrame:
+    """Per month of order date: orders and on-time rate as first published, and now.
+
+    A month is published at midnight, ``delay_days`` days after the first day of the next month,
+    from the landings there were by then. An order's header is its first line in landing order,
+    so the published star held an order exactly if that line had landed; one pass gives both
+    figures. Orders without an order date are left out.
+    """
+    header = keep_first(clean, ["order_id"], ["order_id", "order_date", "delivery_status", DEVIATION, "landed_at"])
+    month = F.trunc(F.to_date("order_date"), "month")
+    published_at = F.date_add(F.add_months(F.col("month"), 1), delay_days).cast("timestamp_ntz")
+    in_time = F.col("landed_at") < published_at
+    counts = (
+        header.where(F.col("order_date").isNotNull())
+        .withColumn("month", month)
+        .groupBy("month")
+        .agg(
+            F.count_if(in_time).alias("published_orders"),
+            F.count(F.lit(1)).alias("final_orders"),
+            F.try_divide(F.count_if(in_time & _on_time()), F.count_if(in_time & _not_cancelled())).alias("published_rate"),
+            F.try_divide(F.count_if(_on_time()), F.count_if(_not_cancelled())).alias("final_rate"),
+        )
+    )
+    return counts.withColumn("rate_change", F.col("final_rate") - F.col("published_rate"))
+
+
+def order_totals(clean: DataFrame) -> DataFrame:
+    """Totals per order with each line item counted once, by its first clean line, so files that
+    land again under a new name change nothing. Cancelled orders are included; margin is profit
+    over net sales, null when those are 0 or null."""
+    money = ["sales", "order_item_discount", "sales_per_customer", "order_profit_per_order"]
+    items = keep_first(clean, ["order_id", "order_item_id"], ["order_id", "order_item_id", "order_item_quantity", *money])
+    totals = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("order_item_quantity").alias("quantity"),
+        F.sum("sales").alias("sales"),
+        F.sum("order_item_discount").alias("discount"),
+        F.sum("sales_per_customer").alias("net_sales"),
+        F.sum("order_profit_per_order").alias("profit"),
+    )
+    return totals.withColumn("margin", F.try_divide("profit", "net_sales"))

@@ -60,3 +60,48 @@ LEFT JOIN dim_product p ON l.order_item_cardprod_id = p.product_card_id
 LEFT JOIN dim_product_category c ON p.product_category_id = c.category_id
 GROUP BY c.category_id, c.category_name""",
 )
+
+# An order item counts once, by its first clean line.
+ORDER_TOTALS = compose(
+    STAR_CTES,
+    """SELECT order_id, count(*) AS items, sum(order_item_quantity) AS quantity, sum(sales) AS sales,
+       sum(order_item_discount) AS discount, sum(sales_per_customer) AS net_sales,
+       sum(order_profit_per_order) AS profit,
+       sum(order_profit_per_order) / nullif(sum(sales_per_customer), 0) AS margin
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY landed_at, drop_id, line_no) AS rn
+      FROM clean)
+WHERE rn = 1 GROUP BY order_id""",
+)
+
+# The published figures come from headers built anew from the landings before each month's
+# publication, 30 days after the first day of the next month.
+KPI_RESTATEMENT = compose(
+    [
+        *STAR_CTES,
+        """months AS (
+  SELECT DISTINCT date_trunc('month', order_date)::DATE AS month,
+         date_trunc('month', order_date)::TIMESTAMP + INTERVAL 1 MONTH + INTERVAL 30 DAY AS published_at
+  FROM clean WHERE order_date IS NOT NULL
+)""",
+        """published AS (
+  SELECT m.month, c.*, row_number() OVER (PARTITION BY m.month, order_id ORDER BY landed_at, drop_id, line_no) AS rn
+  FROM months m JOIN clean c ON c.landed_at < m.published_at
+)""",
+        """figures AS (
+  SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS orders,
+         count(*) FILTER (WHERE delivery_status IS DISTINCT FROM 'Shipping canceled') AS open_orders,
+         count(*) FILTER (WHERE delivery_status IS DISTINCT FROM 'Shipping canceled' AND Lead_Time_Deviation <= 0) AS on_time
+  FROM fact_order_header WHERE order_date IS NOT NULL GROUP BY 1
+)""",
+        """first_figures AS (
+  SELECT month, count(*) AS orders,
+         count(*) FILTER (WHERE delivery_status IS DISTINCT FROM 'Shipping canceled') AS open_orders,
+         count(*) FILTER (WHERE delivery_status IS DISTINCT FROM 'Shipping canceled' AND Lead_Time_Deviation <= 0) AS on_time
+  FROM published WHERE rn = 1 AND date_trunc('month', order_date)::DATE = month GROUP BY 1
+)""",
+    ],
+    """SELECT f.month, coalesce(p.orders, 0) AS published_orders, f.orders AS final_orders,
+       p.on_time / nullif(p.open_orders, 0) AS published_rate, f.on_time / nullif(f.open_orders, 0) AS final_rate,
+       f.on_time / nullif(f.open_orders, 0) - p.on_time / nullif(p.open_orders, 0) AS rate_change
+FROM figures f LEFT JOIN first_figures p USING (month)""",
+)

@@ -8,8 +8,9 @@ value frequencies. No profile collects rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
@@ -17,9 +18,6 @@ from ordermill.functions.places import normalize_region_expr
 from ordermill.operators.cleaning import lookup_pairs
 from ordermill.schema import COPY_COLUMN_PAIRS, EXPORT_COLUMNS, EXPORT_NAMES
 
-# Largest number of distinct column values a zero-filled cross-tab accepts; the grid it
-# returns grows with this count times the row values.
-
 
 def _explode_pairs(df: DataFrame, pairs: Sequence[Column], alias: str = "p") -> DataFrame:
     return df.select(F.explode(F.array(*pairs)).alias(alias)).select(f"{alias}.*")
@@ -325,3 +323,31 @@ def late_flag_consistency(lines: DataFrame) -> DataFrame:
     return lines.groupBy("delivery_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"), F.count_if(mismatch).cast("bigint").alias("mismatches")
     )
+
+
+def lines_per_key(lines: DataFrame, column: str) -> DataFrame:
+    """key_value, lines: how many lines each value of ``column`` holds."""
+    return lines.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def hot_key_share(counts: dict[str, DataFrame], k: int) -> DataFrame:
+    """The ``k`` keys with the most lines in each kind, ties by smaller key, with their share of
+    the kind's lines and the share of all ranks so far. ``counts`` gives (key_value, lines) by kind.
+
+    Spark cuts each task's rows to ``k`` before the shuffle, so no task ranks all keys.
+    """
+    ranked = []
+    for kind, keys in counts.items():
+        total = keys.agg(F.sum("lines").alias("_total"), F.lit(kind).alias("kind"))
+        order = Window.partitionBy("kind").orderBy(F.desc("lines"), "key_value")
+        top = keys.withColumn("kind", F.lit(kind)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.append(top.join(total, "kind"))
+    so_far = F.sum("lines").over(Window.partitionBy("kind").orderBy("rank"))
+    return reduce(DataFrame.unionByName, ranked).select(
+        "kind",
+        F.col("rank").cast("bigint"),
+        "key_value",
+        "lines",
+        (F.col("lines") / F.col("_total")).alias("share"),
+        (so_far / F.col("_total")).alias("cumulative_share"),
+    )

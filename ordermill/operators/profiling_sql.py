@@ -5,6 +5,7 @@ from __future__ import annotations
 from ordermill.operators.cleaning import CLEAN_COLUMNS
 from ordermill.operators.cleaning_sql import CLEAN_CTES, LOOKUPS, region_sql
 from ordermill.operators.profiling import PERSONAL_PROFILE_COLUMNS
+from ordermill.operators.star_sql import STAR_CTES
 from ordermill.schema import COPY_COLUMN_PAIRS, EXPORT_COLUMNS, EXPORT_NAMES, column_type
 from ordermill.sources.drop_zone_sql import LINES_CTES
 from ordermill.sql_text import compose
@@ -139,3 +140,22 @@ DUPLICATE_LINE_ITEMS = compose(
        arg_min(line_no, (landed_at, drop_id, line_no)) AS first_line_no
 FROM accepted_lines GROUP BY order_item_id HAVING count(*) >= 2""",
 )
+
+HOT_KEY_SHARE = compose(
+    [
+        *STAR_CTES,
+        """keys AS (
+  SELECT 'customer' AS kind, customer_id AS key_value FROM keyed
+  UNION ALL SELECT 'product', product_card_id FROM keyed
+  UNION ALL SELECT 'place', Geography_Key FROM keyed
+)""",
+        """ranked AS (
+  SELECT kind, key_value, count(*) AS lines,
+         row_number() OVER (PARTITION BY kind ORDER BY count(*) DESC, key_value) AS rank
+  FROM keys GROUP BY kind, key_value
+)""",
+    ],
+    """SELECT kind, rank, key_value, lines, lines / (SELECT count(*) FROM keyed) AS share,
+       sum(lines) OVER (PARTITION BY kind ORDER BY rank) / (SELECT count(*) FROM keyed) AS cumulative_share
+FROM ranked QUALIFY rank <= 20""",
+)

@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.cleaning import DATE_OK, UNKNOWN, clean_lines
 from ordermill.operators.ordering import SOURCE_ORDER, keep_first, number_rows
 from ordermill.schema import (
-    DIM_CUSTOMER,
     DIM_GEOGRAPHY,
-    DIM_PRODUCT,
-    DIM_PRODUCT_CATEGORY,
-    DIM_PRODUCT_DEPARTMENT,
     FACT_ORDER_HEADER,
     FACT_ORDER_LINEITEM,
     GEO_COLUMNS,
@@ -41,17 +37,25 @@ def fill_geography(df: DataFrame) -> DataFrame:
 
 
 def _first_seen(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct ``keys`` with the source order of their first line, flattened to columns."""
-    first = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(SOURCE_ORDER)}))").alias("_first"))
-    return first.selectExpr(*[f"`{k}`" for k in keys], *[f"_first.{c} AS _first_{c}" for c in SOURCE_ORDER])
+    """Distinct ``keys`` with the source order of their first line, flattened to columns, and
+    their number of lines."""
+    first = df.groupBy(*keys).agg(
+        F.expr(f"min(struct({', '.join(SOURCE_ORDER)}))").alias("_first"), F.count(F.lit(1)).alias("lines")
+    )
+    return first.selectExpr(*[f"`{k}`" for k in keys], *[f"_first.{c} AS _first_{c}" for c in SOURCE_ORDER], "lines")
 
 
 def dim_geography(cleaned: DataFrame) -> DataFrame:
     """Distinct place tuples over all cleaned lines (quarantined ones too), keyed 1..N in the
     source order of each tuple's first line."""
+    return geography_lines(cleaned).select(GEO_KEY, *GEO_COLUMNS)
+
+
+def geography_lines(cleaned: DataFrame) -> DataFrame:
+    """The geography dimension with the number of cleaned ``lines`` of each place."""
     seen = _first_seen(fill_geography(cleaned), GEO_COLUMNS)
     order = [f"_first_{c}" for c in SOURCE_ORDER]
-    return number_rows(seen, order, GEO_KEY).select(F.col(GEO_KEY), *GEO_COLUMNS)
+    return number_rows(seen, order, GEO_KEY).select(GEO_KEY, *GEO_COLUMNS, "lines")
 
 
 def new_geography_members(existing: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -121,14 +125,29 @@ def keyed_lines(order_lines: DataFrame, landed_files: DataFrame, place_names: Da
     return keyed_from_lines(accepted_lines(order_lines, landed_files), place_names)
 
 
+def clean_part(cleaned: DataFrame) -> DataFrame:
+    """The cleaned lines that are not quarantined."""
+    return add_quarantine_flags(cleaned).where(~F.col(QUARANTINED))
+
+
+def table_from_clean(clean: DataFrame, name: str) -> DataFrame:
+    """One star table (any but the geography dimension) from clean lines: every line for the
+    line-item fact, the first line of each key for the others. Only the order header needs
+    geography keys on the lines."""
+    cols = STAR_COLUMNS[name]
+    return clean.select(*cols) if name == FACT_ORDER_LINEITEM else keep_first(clean, [cols[0]], cols)
+
+
 def dimension_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The dimensions and facts derived from clean lines (all but the geography dimension)."""
-    tables = {}
-    for name in (DIM_PRODUCT_CATEGORY, DIM_PRODUCT_DEPARTMENT, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_HEADER):
-        cols = STAR_COLUMNS[name]
-        tables[name] = keep_first(clean, [cols[0]], cols)
-    tables[FACT_ORDER_LINEITEM] = clean.select(*STAR_COLUMNS[FACT_ORDER_LINEITEM])
-    return tables
+    return {name: table_from_clean(clean, name) for name in STAR_TABLES if name != DIM_GEOGRAPHY}
+
+
+def orders_with_places(clean: DataFrame) -> DataFrame:
+    """Order headers with their place columns in place of the geography key: the same orders as
+    the header fact joined to the geography dimension, without numbering the places."""
+    columns = [c for c in STAR_COLUMNS[FACT_ORDER_HEADER] if c != GEO_KEY]
+    return keep_first(fill_geography(clean), ["order_id"], [*columns, *GEO_COLUMNS])
 
 
 def build_star(order_lines: DataFrame, landed_files: DataFrame, place_names: DataFrame) -> Star:

@@ -159,3 +159,25 @@ ORDER_ATTRIBUTE_CONFLICTS = compose(
         "clean",
     ),
 )
+
+_DETAILS = ", ".join(STAR_COLUMNS[DIM_CUSTOMER][1:])
+
+# A version starts where a customer's details differ from the line before.
+CUSTOMER_HISTORY = compose(
+    [
+        *STAR_CTES,
+        f"""told AS (
+  SELECT customer_id, {_DETAILS}, landed_at, drop_id, line_no, row({_DETAILS}) AS details FROM clean
+)""",
+        """marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(details) OVER w IS DISTINCT FROM details THEN 1 ELSE 0 END AS starts
+  FROM told WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at, drop_id, line_no)
+)""",
+        """versioned AS (
+  SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY landed_at, drop_id, line_no) AS version FROM marked
+)""",
+    ],
+    f"""SELECT customer_id, CAST(version AS BIGINT) AS version, {_DETAILS}, min(landed_at) AS valid_from,
+       lead(min(landed_at)) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, count(*) AS lines
+FROM versioned GROUP BY customer_id, version, {_DETAILS}""",
+)

@@ -137,12 +137,12 @@ KPI_NAMES = ["on_time_rate", "late_risk_distribution", "lead_time_trend", "order
 
 
 def kpi_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    header, geography = tables[FACT_ORDER_HEADER], tables[DIM_GEOGRAPHY]
+    orders = kpis.with_places(tables[FACT_ORDER_HEADER], tables[DIM_GEOGRAPHY])
     return {
-        "on_time_rate": kpis.on_time_rate(header, geography),
-        "late_risk_distribution": kpis.late_risk_distribution(header, geography),
-        "lead_time_trend": kpis.lead_time_trend(header),
-        "order_volume_by_market": kpis.order_volume_by_market(header, geography),
+        "on_time_rate": kpis.on_time_rate(orders),
+        "late_risk_distribution": kpis.late_risk_distribution(orders),
+        "lead_time_trend": kpis.lead_time_trend(orders),
+        "order_volume_by_market": kpis.order_volume_by_market(orders),
     }
 
 
