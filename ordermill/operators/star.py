@@ -29,6 +29,7 @@ QUARANTINED = "quarantined"
 REASON = "reason"
 BAD_DATE = "bad_date"
 UNKNOWN_CITY = "unknown_city"
+OLD_CITY = "old_city"
 
 
 def fill_geography(df: DataFrame) -> DataFrame:
@@ -90,6 +91,24 @@ def add_quarantine_flags(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def release_corrected(keyed: DataFrame, cities: dict[str, str]) -> DataFrame:
+    """Release lines quarantined for an unknown city whose zip code is in ``cities`` (zip code to
+    city): they take that city and count as clean. ``old_city`` holds what a released line had,
+    and is null on all others."""
+    city = F.lit(None).cast("string")
+    for zipcode, name in cities.items():
+        city = F.when(F.col("customer_zipcode") == zipcode, F.lit(name)).otherwise(city)
+    released = F.col(REASON).eqNullSafe(UNKNOWN_CITY) & city.isNotNull()
+    return keyed.withColumns(
+        {
+            OLD_CITY: F.when(released, F.col("customer_city")),
+            "customer_city": F.when(released, city).otherwise(F.col("customer_city")),
+            QUARANTINED: F.col(QUARANTINED) & ~released,
+            REASON: F.when(~released, F.col(REASON)),
+        }
+    )
+
+
 def quarantine_split(cleaned: DataFrame) -> DataFrame:
     """drop_id, line_no, quarantined, reason for every accepted line."""
     return add_quarantine_flags(cleaned).select("drop_id", "line_no", QUARANTINED, REASON)

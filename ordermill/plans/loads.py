@@ -25,11 +25,13 @@ from ordermill.schema import (
     DIM_GEOGRAPHY,
     FACT_ORDER_HEADER,
     FACT_ORDER_LINEITEM,
+    GEO_COLUMNS,
     GEO_KEY,
     QUARANTINE_ORDER_COLUMNS,
+    STAR_COLUMNS,
     STAR_TABLES,
 )
-from ordermill.sources import drop_zone
+from ordermill.sources import csv_files, drop_zone
 from ordermill.staging import staged
 
 QUARANTINE_PARTITION = "source_file"
@@ -55,7 +57,11 @@ def write_quarantine(rejected: DataFrame, path: str, whole: bool = False) -> int
 
 def _staged_star(spark: SparkSession, tables_dir: str) -> star.Star:
     t = drop_zone.read_tables(spark, tables_dir)
-    keyed, dim = star.keyed_lines(t["order_lines"], t["landed_files"], t["place_names"])
+    return _star_of(drop_zone.accepted_lines(t["order_lines"], t["landed_files"]), t["place_names"])
+
+
+def _star_of(lines: DataFrame, place_names: DataFrame) -> star.Star:
+    keyed, dim = star.keyed_from_lines(lines, place_names)
     return star.star_from_keyed(staged(keyed, "keyed-lines"), staged(dim, "geography"))
 
 
@@ -87,11 +93,21 @@ def star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     When a finding forbids it nothing is written and earlier output stays current. Either way
     all findings are appended to ``<root>/_findings`` and the counts to ``<root>/_audit``.
     """
-    root = output_root(spark, out_dir)
     built = _staged_star(spark, tables_dir)
+    written, _ = _publish(built, output_root(spark, out_dir))
+    return _rows(spark, "table_name", _row_counts(built), {"written": written})
+
+
+def _row_counts(built: star.Star) -> dict[str, int]:
+    """Rows of the seven tables as built, and of the quarantine."""
     counts = {r.table_name: r.rows for r in validation.table_counts(built.tables).collect()}
-    rejected = quarantine_rows(built.keyed)
-    counts["quarantine"] = rejected.count()
+    return {**{n: counts[n] for n in STAR_TABLES}, "quarantine": built.rejected.count()}
+
+
+def _publish(built: star.Star, root: str) -> tuple[bool, str]:
+    """Check the keys, record findings and counts, and write the star and its quarantine as one
+    new generation unless a finding forbids it. Returns whether it was written, and the run's id."""
+    spark = built.keyed.sparkSession
     findings = staged(validation.star_integrity_report(built.tables), "key-findings")
     ok, run_id = not _stops_load(findings), uuid.uuid4().hex
     _record(findings, f"{root}/_findings", run_id=run_id)
@@ -100,9 +116,53 @@ def star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
         store = StarStore(spark, f"{root}/star")
         generation = store.new_generation()
         store.write_batch(generation, 1, built.tables)
-        write_quarantine(rejected, f"{root}/star/{generation}/quarantine")
+        write_quarantine(quarantine_rows(built.keyed), f"{root}/star/{generation}/quarantine")
         store.commit(generation, 1, "load")
-    return _rows(spark, "table_name", {**{n: counts[n] for n in STAR_TABLES}, "quarantine": counts["quarantine"]}, {"written": ok})
+    return ok, run_id
+
+
+#: City of each zip code that lines carried in the wrong column, as reviewed.
+REVIEWED_CITIES = {"95758": "Elk Grove", "91732": "El Monte"}
+
+
+def quarantine_release(
+    spark: SparkSession, tables_dir: str, corrections: dict[str, str] = REVIEWED_CITIES, out_dir: str | None = None
+) -> DataFrame:
+    """Give lines held back for an unknown city the city that ``corrections`` has for their zip
+    code, and publish the star and the remaining quarantine as ``star_load`` does.
+
+    Released lines count as clean, so one can become the first line of its order, customer or
+    product. Lines with a bad date stay. Each released line is appended to ``<root>/_released``
+    with its old and new city. Returns table_name, rows_before and rows_after for the seven tables
+    and 'quarantine'.
+    """
+    root = output_root(spark, out_dir)
+    held = _staged_star(spark, tables_dir)
+    corrected = star.release_corrected(held.keyed, corrections)
+    released = star.star_from_keyed(corrected.drop(star.OLD_CITY), held.tables[DIM_GEOGRAPHY])
+    written, run_id = _publish(released, root)
+    changes = corrected.where(F.col(star.OLD_CITY).isNotNull()).select(
+        "drop_id", "line_no", "customer_zipcode", star.OLD_CITY, F.col("customer_city").alias("new_city")
+    )
+    _record(changes, f"{root}/_released", run_id=run_id, written=written)
+    before, after = _row_counts(held), _row_counts(released)
+    rows = [(name, before[name], after[name]) for name in before]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def csv_folder_to_star(spark: SparkSession, folder: str, place_names: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Build and publish the whole star from the CSV files in a drop folder, as ``star_load`` does
+    from a landing log; files count in the order of their names.
+
+    Returns the order headers with their five place columns, whether or not a key finding kept
+    the star from being written. A folder without ``.csv`` files gives no rows and writes nothing.
+    """
+    lines = csv_files.drop_folder_lines(spark, folder)
+    built = _star_of(lines, place_names)
+    if not built.keyed.isEmpty():
+        _publish(built, output_root(spark, out_dir))
+    orders = kpis.with_places(built.tables[FACT_ORDER_HEADER], built.tables[DIM_GEOGRAPHY])
+    return orders.select(*STAR_COLUMNS[FACT_ORDER_HEADER], *GEO_COLUMNS)
 
 
 def quarantine_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -33,5 +33,12 @@ def test_lineitem_fact_scan_is_pruned_and_filtered(spark, data_root):
 
 
 def test_landing_rules_reach_the_scan(spark, data_root):
-    plan = _plan(catalog.drop_zone_listing(spark, f"{data_root}/sf0.001"))
+    plan = _plan(catalog.raw_scan_typed(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(dir,raw/)" in plan and "StringEndsWith(file_name,.csv)" in plan
+
+
+@pytest.mark.parametrize("name", ["on_time_rate", "order_volume_by_market", "fact_order_lineitem"])
+def test_lines_are_scanned_once(spark, data_root, name):
+    """No pass over the lines to number places that the result does not need."""
+    plan = _plan(getattr(catalog, name)(spark, f"{data_root}/sf0.001"))
+    assert plan.count("order_lines.parquet") == 1 and "ordered-rows" not in plan
