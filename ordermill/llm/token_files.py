@@ -15,11 +15,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
+from string import punctuation
 from typing import IO
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -32,6 +35,7 @@ MAGIC = b"OMTOK001"
 CHUNK_IDS = 65_536
 END_ID = 1
 REMEMBERED = 1_500_000
+PORTION = 16_000_000
 
 
 class Encoder:
@@ -39,52 +43,68 @@ class Encoder:
 
     For tokenizers that ignore case and drop white space, as ``word_bpe_49k.json`` does, a text's
     ids are those of its pieces between white space. Each distinct piece is encoded once and
-    remembered; new ones that are all letters are encoded together, in one text."""
+    remembered; words of letters only are encoded together, in one text."""
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
+        self.splitter = Tokenizer.from_str(tokenizer_json)
+        self.splitter.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self.known: dict[str, bytes] = {}
 
     def _one(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The ids of each of ``words``, which are all letters."""
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        encoded = self.splitter.encode(" ".join(words), add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)) * 4
-        if len(counts) != len(words):  # a letter fell apart in lower case
-            return [self._one(word) for word in words]
         ids, ends = np.array(encoded.ids, "<u4").tobytes(), np.cumsum(counts).tolist()
         return [ids[low:high] for low, high in zip([0, *ends], ends)]
 
-    def _learn(self, pieces: set[bytes]) -> None:
-        marks = {"": b"", ".": self._one("."), ",": self._one(",")}
-        words: dict[str, list[tuple[bytes, str]]] = {}
+    def _learn(self, pieces: list[str]) -> None:
+        words: dict[str, list[str]] = {}
         for piece in pieces:
-            text = piece.decode()
-            mark = text[-1] if text[-1] in ".," else ""
-            word = text.removesuffix(mark)
-            if word.isalpha():
-                words.setdefault(word, []).append((piece, mark))
+            word = piece.rstrip(punctuation)
+            if word.isalpha() and normalize("NFC", word).lower().isalpha():  # some letters fall apart
+                words.setdefault(word, []).append(piece[len(word) :])
             else:
-                self.known[piece] = self._one(text)
+                self.known[piece] = self._one(piece)
+        marks = {mark: self._one(mark) for mark in set().union(*words.values())}
         for some in batched(words, 1000):
             for word, ids in zip(some, self._words(list(some)), strict=True):
-                self.known.update((piece, ids + marks[mark]) for piece, mark in words[word])
+                self.known.update((word + mark, ids + marks[mark]) for mark in words[word])
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        data = (text.encode() for text in texts)
+    def ids(self, texts: pa.Array) -> list[bytes]:
         # Special tokens are matched as they are written, all others in lower case.
-        split = [(text if b"<|" in text else text.lower()).split() for text in data]
-        pieces = set().union(*split)
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        if new := pieces.difference(self.known):
+        folded = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(folded)
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, pieces))
+        if new := [piece for piece, ids in zip(pieces, found, strict=True) if ids is None]:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = pieces
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            found = list(map(self.known.__getitem__, pieces))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        firsts, which = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[which])))
+        places = np.arange(ends[-1]) + np.repeat(firsts[which] - ends[:-1], sizes[which])
+        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        bounds = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))]
+        return [ids[low:high].tobytes() for low, high in pairwise(bounds.tolist())]
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where to cut ``texts`` so that a part holds about ``PORTION`` bytes, or one longer text."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // PORTION
+    return pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)])
 
 
 class ChunkWriter:
@@ -167,16 +187,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with files.written(path) as out:
             writer = ChunkWriter(out)
             while first is not None:
-                for low in range(0, first.num_rows, 256):
-                    doc_ids, texts = first.slice(low, 256).to_pydict().values()
-                    for doc_id, ids in zip(doc_ids, encoder.ids([text or "" for text in texts]), strict=True):
+                doc_ids, texts = first.columns
+                for low, high in _portions(texts):
+                    for doc_id, ids in zip(doc_ids[low:high].to_pylist(), encoder.ids(texts[low:high]), strict=True):
                         writer.add(doc_id, ids + last)
                         total += len(ids) // 4 + 1
                 first = next(batches, None)
             writer.close()
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_ids": [total]})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     return staging.staged(ordered.mapInArrow(run, "part long, path string, n_ids long"), "token-file-list")
 

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -112,6 +113,14 @@ def test_token_files(docs):
     assert token_files.tokenized(docs.limit(0), path).count() == 0
 
 
+def test_pieces_are_encoded_as_in_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    texts = ["", "  ", "Don't STOP 12a <|endoftext|> x", "\u0130stanbul", "\u0958\u0916 wait...", "\x0b\x1c a\x85b '' it's'", "x*y** \u0149n \ufb01"]
+    assert encoder.ids(pa.array(texts)) == [encoder._one(text) for text in texts]
+
+
 def test_web_archives(docs):
     pages = docs.selectExpr("doc_id as page_id", "'http://a.test/x y' as url", "text as html")
     payloads = {i: (text or "").encode() for i, text, _ in TEXTS}
