@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.session import ensure_checkpoint_dir
 
 _MADE: dict[str, SparkSession] = {}
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -26,9 +27,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to a new folder; return it as read back, with the folder's path."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    """Write ``df`` to a new folder; return it as read back, with the folder's path. The shuffle
+    files behind it are deleted at once, as nobody reads them again."""
+    path, conf = new_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
