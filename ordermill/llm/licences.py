@@ -1,16 +1,18 @@
 """Find licence notices in texts.
 
-The templates' word pairs are winnowed into an inverted index. A text that has an indexed pair
-is a candidate; an alignment in a band around the place that the pair suggests then says how
-much of the template is there, in order, and where. Names, years or missing words in between
-cost coverage but do not hide a notice. Templates are a short list given by the caller; texts
-are scanned whole, each by itself.
+Word n-grams of the templates are winnowed into an inverted index. A text that has an indexed
+one is a candidate; an alignment around the place that it suggests then says how much of the
+template is there, in order, and where. Names, years or missing words in between cost coverage
+but do not hide a notice. Templates are a list given by the caller, from notices of three words
+to whole licences; texts are scanned whole, each by itself.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,86 +20,155 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import Words, words_of
+from ordermill.llm.licence_templates import standard_templates
 from ordermill.llm.rolling import sliding_minima
 
-#: Common notices by SPDX identifier.
-TEMPLATES = {
-    "MIT": "Released under the MIT License",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-PAIR, WINDOW, BAND, COVERAGE = 2, 2, 4, 0.8
-
-
-def index_of(templates: dict[str, str]) -> dict[int, list[tuple[str, int]]]:
-    """Hash of a kept word pair -> the templates that have it, and where."""
-    index = defaultdict(list)
-    for name, text in templates.items():
-        pairs = Words(words_of(text)).grams(PAIR)
-        kept = set(sliding_minima(pairs, min(WINDOW, len(pairs))).tolist())
-        for at, pair in enumerate(pairs.tolist()):
-            if pair in kept:
-                index[pair].append((name, at))
-    return dict(index)
-
-
-def align(template: list[bytes], words: list[bytes], start: int, band: int = BAND) -> tuple[int, int, int]:
-    """(matched words, first, end) of the best alignment of ``template`` with ``words`` that
-    stays within ``band`` words of beginning at ``start``."""
-    best, row = (0, 0, 0), {}
-    for i, word in enumerate(template):
-        now = {}
-        for j in range(max(0, start + i - band), min(len(words), start + i + band + 1)):
-            options = [row.get(j, (0, 0, 0)), now.get(j - 1, (0, 0, 0))]
-            if word == words[j]:
-                matched, first, _ = row.get(j - 1, (0, 0, 0))
-                options.append((matched + 1, first if matched else -j, j + 1))
-            now[j] = max(options, key=lambda o: (o[0], o[1], -o[2]))
-            best = max(best, now[j], key=lambda o: (o[0], o[1] + -o[2]))
-        row = now
-    return best[0], -best[1], best[2]
-
-
-def notices_in(text: str | None, templates: dict[str, list[bytes]], index: dict[int, list[tuple[str, int]]], coverage: float) -> list[tuple]:
+COVERAGE = 0.8
+LONG = 16  # with a fifth of its words missing, a template this long still has four words in a row
+BAND = 4
+
+
+def licence_words(text: str | None) -> list[bytes]:
+    """The words of a text, "licence" spelt "license"."""
+    joined = b" ".join(words_of(text))
+    return joined.replace(b"licence", b"license").split(b" ") if joined else []
+
+
+class Template:
+    """A notice's words, and the runs of words in braces that it cannot do without."""
+
+    def __init__(self, licence: str, text: str) -> None:
+        self.licence, self.words = licence, licence_words(text)
+        self.marked = [licence_words(run) for run in re.findall(r"\{([^}]*)\}", text)]
+        self.band = max(BAND, len(self.words) // 5)
+
+    def seeds(self) -> tuple[int, dict[int, int]]:
+        """An n-gram size, and the hashes of that size to look for with their places. Any text
+        with the notice has one of them."""
+        run = max(self.marked, key=len, default=[])
+        if len(run) > 1:
+            pairs = Words(run).grams(2)
+            at = next(i for i in range(len(self.words)) if self.words[i : i + len(run)] == run)
+            return 2, {int(pairs.min()): at + int(pairs.argmin())}
+        size, window = (3, 2) if len(self.words) >= LONG else (2, 1)
+        grams = Words(self.words).grams(size)
+        kept = set(sliding_minima(grams, window).tolist())
+        return size, {gram: at for at, gram in enumerate(grams.tolist()) if gram in kept}
+
+    @cached_property
+    def places(self) -> tuple[dict[bytes, int], dict[bytes, int]]:
+        """Where each word stands, as bits, from the start and from the end."""
+        ahead, back = defaultdict(int), defaultdict(int)
+        for at, word in enumerate(self.words):
+            ahead[word] |= 1 << at
+            back[word] |= 1 << len(self.words) - 1 - at
+        return dict(ahead), dict(back)
+
+    def has_marked(self, words: list[bytes]) -> bool:
+        joined = b" %b " % b" ".join(words)
+        return all(b" %b " % b" ".join(run) in joined for run in self.marked)
+
+    def found(self, words: list[bytes], low: int, high: int, coverage: float) -> Iterator[tuple[int, int, int]]:
+        """(matched words, first, end) of each place in words[low:high] with enough of the template."""
+        ahead, back = self.places
+        wanted = coverage * len(self.words)
+        if high - low < wanted or not self.has_marked(words[low:high]):
+            return
+        known = [at for at in range(low, high) if words[at] in ahead]
+        if len(known) < wanted:
+            return
+        matched, last = _in_order(words, known, ahead, len(self.words))
+        if matched < wanted:
+            return
+        _, first = _in_order(words, [at for at in reversed(known) if at <= last], back, len(self.words), matched)
+        if self.has_marked(words[first : last + 1]):
+            yield matched, first, last + 1
+        yield from self.found(words, low, first, coverage)
+        yield from self.found(words, last + 1, high, coverage)
+
+
+def _in_order(words: list[bytes], places: list[int], bits: dict[bytes, int], size: int, enough: int | None = None) -> tuple[int, int]:
+    """The length of the longest common subsequence of a template of ``size`` words, given as
+    ``bits``, with the words at ``places``, and the place where it is first reached."""
+    every = left = (1 << size) - 1
+    best, reached = 0, -1
+    for at in places:
+        same = left & bits[words[at]]
+        if same:
+            left = (left + same | left - same) & every
+            matched = size - left.bit_count()
+            if matched > best:
+                best, reached = matched, at
+                if best == enough:
+                    break
+    return best, reached
+
+
+class Index:
+    """Hashes of kept n-grams by size -> the templates that have them, and where."""
+
+    def __init__(self, templates: Iterable[tuple[str, str]]) -> None:
+        by_size: dict[int, dict[int, list[tuple[Template, int]]]] = defaultdict(lambda: defaultdict(list))
+        for licence, text in templates:
+            template = Template(licence, text)
+            size, seeds = template.seeds()
+            for gram, at in seeds.items():
+                by_size[size][gram].append((template, at))
+        self.by_size = {size: (np.array(sorted(grams), np.uint64), dict(grams)) for size, grams in by_size.items()}
+
+    def starts(self, words: Words) -> dict[Template, set[int]]:
+        """Where each template may begin in a text."""
+        starts = defaultdict(set)
+        for size, (known, templates) in self.by_size.items():
+            grams = words.grams(size)
+            near = known[np.minimum(np.searchsorted(known, grams), len(known) - 1)]
+            for at in np.flatnonzero(near == grams).tolist():
+                for template, offset in templates[int(grams[at])]:
+                    starts[template].add(at - offset)
+        return starts
+
+
+@lru_cache(maxsize=4)
+def index_of(templates: tuple[tuple[str, str], ...]) -> Index:
+    """The index of ``templates``, built once per worker."""
+    return Index(templates)
+
+
+def notices_in(text: str | None, index: Index, coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, first word, end word) of each notice; of overlapping ones, the one
-    with most words."""
-    words = Words(words_of(text)) if text else Words([])
-    pairs = words.grams(PAIR)
-    starts = defaultdict(set)
-    for at in np.flatnonzero(np.isin(pairs, np.array(list(index), np.uint64))).tolist():
-        for name, offset in index[int(pairs[at])]:
-            starts[name].add(at - offset)
+    with most words beyond those it lacks."""
+    words = licence_words(text)
+    if not words:
+        return []
     found = set()
-    for name, places in starts.items():
-        last = None
+    for template, places in index.starts(Words(words)).items():
+        size, last = len(template.words), None
         for start in sorted(places):
-            if last is None or start > last + BAND // 2:
-                matched, first, end = align(templates[name], words.words, start)
-                if matched >= coverage * len(templates[name]):
-                    found.add((matched, name, first, end))
+            if last is None or start > last + template.band // 2:
+                low, high = max(0, start - template.band), min(len(words), start + size + template.band)
+                found.update((2 * matched - size, first, end, template.licence, matched / size) for matched, first, end in template.found(words, low, high, coverage))
                 last = start
-    kept: list[tuple] = []
-    for matched, name, first, end in sorted(found, key=lambda f: (-f[0], f[1:])):
+    kept: list[tuple[str, float, int, int]] = []
+    for _, first, end, licence, share in sorted(found, key=lambda f: (-f[0], f[2] - f[1], f[1:])):
         if all(end <= k[2] or first >= k[3] for k in kept):
-            kept.append((name, matched / len(templates[name]), first, end))
+            kept.append((licence, share, first, end))
     return sorted(kept, key=lambda k: k[2])
 
 
-def licence_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
+def licence_notices(docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """One row per notice in ``docs`` (doc_id, text): doc_id, licence, coverage (share of the
     template's words found in order), first_word and end_word (word numbers in the text).
 
-    A text with no notice, null and empty ones included, has no row; several notices have
-    several. Repeated rows are reported each. Other columns are ignored.
+    ``templates`` are (licence, text) pairs, the standard ones if not given. A text with no
+    notice, null and empty ones included, has no row; several notices have several. Repeated
+    rows are reported each. Other columns are ignored.
     """
-    index, split = index_of(templates), {name: words_of(text) for name, text in templates.items()}
+    wanted = tuple(standard_templates() if templates is None else templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = index_of(wanted)
         for batch in batches:
-            rows = [(i.as_py(), *found) for i, text in zip(*batch.columns, strict=True) for found in notices_in(text.as_py(), split, index, coverage)]
+            rows = [(i.as_py(), *found) for i, text in zip(*batch.columns, strict=True) for found in notices_in(text.as_py(), index, coverage)]
             yield pa.RecordBatch.from_pylist([dict(zip(out.names, row, strict=True)) for row in rows], out)
 
     out = pa.schema([("doc_id", pa.int64()), ("licence", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())])

@@ -158,3 +158,28 @@ def test_licence_notices(spark):
     text = "Some text. Licensed under the Apache License, (the) Version 2.0. More. released UNDER the mit license"
     got = licences.licence_notices(spark.createDataFrame([(1, text), (2, None), (3, "under the")], "doc_id long, text string")).collect()
     assert [(r.doc_id, r.licence, r.coverage, r.first_word, r.end_word) for r in got] == [(1, "Apache-2.0", 1.0, 2, 11), (1, "MIT", 1.0, 12, 17)]
+
+
+def test_standard_licences_and_their_look_alikes():
+    index = licences.index_of(tuple(licences.standard_templates()))
+    found = lambda text: [n[0] for n in licences.notices_in(text, index)]
+    # Notices as projects write them, with made-up names.
+    notices = {
+        "Copyright (c) 2019 Ann Example. All rights reserved.": ["All-rights-reserved"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": ["MIT"],
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License": ["GPL-2.0"],
+        "Frobnicator is free software under the GNU Lesser General Public License, version 2.1 or later": ["LGPL-2.1"],
+        "distributed under the BSD 2-Clause licence": ["BSD-2-Clause"],
+        "Available under the ISC license": ["ISC"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Photos: CC, see https://creativecommons.org/licenses/by-sa/3.0/": ["CC-BY-SA-3.0"],
+        "Data released under CC0, code under GPLv3.": ["CC0-1.0", "GPL-3.0"],
+        "Released under the open sky, the General asked the public for a licence.": [],
+    }
+    assert {text: found(text) for text in notices} == notices
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            words = file.read().split()
+        changed = [w for i, w in enumerate(words) if i < 20 or i % 12] + ["The", "end."]
+        assert found(" ".join(["Frobnicator", "1.2", *changed])) == [name.removesuffix(".txt")]
