@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE = 1_500
-LANDMARKS = 24
+SUPPORT = 3  # toxic texts that must share a string for it to become a landmark
 ORDER, DECAY = 3, 0.6
 LONGEST = 24  # longer strings are compared by overlapping stretches
 WITNESS = 0.7  # likeness to a landmark that marks a string of a toxic text as the toxic one
@@ -126,15 +126,33 @@ class Model:
 
 
 def _choose_landmarks(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Strings whose presence speaks most for the toxic label, none much like another."""
+    """Strings that speak for the toxic label: as many as it takes for the strings of that kind in
+    each toxic text, or ``WORST`` of them, to be like a landmark. Each next one is like the most
+    strings of texts still short of that."""
     has = [Counter(word for bag, t in zip(bags, toxic, strict=True) if t == label for word in bag if ORDER <= len(word) < LONGEST) for label in (0, 1)]
     n = np.maximum(1, [np.sum(toxic == 0), np.sum(toxic == 1)])
-    gain = {w: c * np.log(c / n[1] / ((has[0][w] + 0.5) / n[0])) for w, c in has[1].items() if c >= max(3, 0.02 * n[1]) and c / n[1] > 10 * (has[0][w] + 0.5) / n[0]}
-    best, chosen = sorted(gain, key=lambda w: (-gain[w], w))[:200], []
-    for word in (f"^{word}" for word in best):
-        if len(chosen) < LANDMARKS and (not chosen or likeness([word], chosen).max() < 0.7):
-            chosen.append(word)
-    return chosen
+    gain = {w: c * np.log(c / n[1] / ((has[0][w] + 0.5) / n[0])) for w, c in has[1].items() if c >= SUPPORT and c / n[1] > 10 * (has[0][w] + 0.5) / n[0]}
+    # Among many harmless words, some are in toxic texts only by chance; fewer than one such is let in.
+    share, tested = n[1] / n.sum(), sum(c + has[0][w] >= SUPPORT for w, c in has[1].items())
+    surprise = lambda c, other: c * np.log(c / (c + other) / share) + (other and other * np.log(other / (c + other) / (1 - share)))
+    gain = {w: g for w, g in gain.items() if surprise(has[1][w], has[0][w]) > np.log(tested)}
+    telling = sorted(gain, key=lambda w: (-gain[w], w))
+    place = {word: i for i, word in enumerate(telling)}
+    if not telling:
+        return []
+    marks = [f"^{word}" for word in telling]
+    alike = likeness(marks, marks) >= WITNESS
+    np.fill_diagonal(alike, True)
+    texts = [np.array([place[w] for w in bag if w in place], np.int64) for bag, t in zip(bags, toxic, strict=True) if t]
+    chosen, covered = [], np.zeros(len(marks), bool)
+    while True:
+        without = [own[~covered[own]] for own in texts if covered[own].sum() < WORST]
+        wanted = np.bincount(np.concatenate([*without, texts[0][:0]]), minlength=len(marks))
+        if not wanted.any():
+            return chosen
+        best = int((wanted @ alike).argmax())
+        chosen.append(marks[best])
+        covered |= alike[:, best]
 
 
 def fit(texts: list[str | None], toxic: list[int]) -> Model:

@@ -154,6 +154,19 @@ def test_toxicity_learns_insults_with_gaps():
     assert model.probability(margin(None)) < 0.5 and model.probability(margin("")) < 0.5
 
 
+def test_toxicity_learns_rare_insults_beside_many_common_ones():
+    # Made-up insults among made-up words: 30 common ones, and one that 10 of 610 toxic texts have.
+    rng = np.random.default_rng(3)
+    made_up = lambda letters: "".join(rng.choice(list(letters), 9))
+    common, plain = [made_up("bcdfghjklmnpqrst") for _ in range(30)], [made_up("aeiouvwxyz") for _ in range(60)]
+    clean = [" ".join(rng.choice(plain, 12)) for _ in range(610)]
+    toxic = [f"{text} {' '.join(common[(i + j) % 30] for j in range(3))}" for i, text in enumerate(clean[:600])]
+    toxic += [f"{text} 1928374650" for text in clean[600:]]
+    model = toxicity.fit(clean + toxic, [0] * 610 + [1] * 610)
+    assert "^1928374650" in model.landmarks
+    assert toxicity._margin("1928374650", model, {}) > toxicity._margin(clean[0], model, {})
+
+
 def test_licence_notices(spark):
     text = "Some text. Licensed under the Apache License, (the) Version 2.0. More. released UNDER the mit license"
     got = licences.licence_notices(spark.createDataFrame([(1, text), (2, None), (3, "under the")], "doc_id long, text string")).collect()
