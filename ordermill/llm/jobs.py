@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import exact_copies as copies
-from ordermill.llm import decontamination, licences, mixing, near_copies, repeated_passages, token_files, web_archives
+from ordermill.llm import decontamination, licences, mixing, near_copies, phrases, repeated_passages, token_files, web_archives
 from ordermill.llm import toxicity as toxic
 
 
@@ -62,3 +62,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in the documents."""
     return licences.licence_notices(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
