@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm import exact_copies as copies
-from ordermill.llm import decontamination, licences, mixing, near_copies, phrases, repeated_passages, token_files, web_archives
+from ordermill.llm import (
+    decontamination, licences, mixing, near_copies, near_vectors, phrases, repeated_passages, token_files, web_archives, whitening,
+)
 from ordermill.llm import toxicity as toxic
 
 
@@ -67,3 +69,14 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def near_vectors_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each embedding belongs to."""
+    return near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings' principal components, scaled to unit variance."""
+    rows = whitening.whitened(_table(spark, tables_dir, "embeddings"))
+    return rows.withColumn("deviation", rows["deviation"].cast("long"))
