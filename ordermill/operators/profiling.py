@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from ordermill.functions.places import normalize_region_expr
 from ordermill.operators.cleaning import lookup_pairs
 from ordermill.schema import COPY_COLUMN_PAIRS, EXPORT_COLUMNS, EXPORT_NAMES
+from ordermill.staging import staged
 
 
 def _explode_pairs(df: DataFrame, pairs: Sequence[Column], alias: str = "p") -> DataFrame:
@@ -178,36 +179,59 @@ def _with_every_column(stats: DataFrame, columns: Sequence[str], count: str) ->
     return names.join(stats, "column_name", "left").na.fill(0, [count])
 
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def exact_quantiles(counts: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """column_name and one column per share: the quantile with linear interpolation, from
+    ``counts`` (column_name, value, lines), one row per distinct value.
+
+    The values are range-partitioned, so a partition's place among all ranks follows from the
+    line counts of those before it (a table of one row per column and partition). Only the
+    partitions that hold a wanted rank are then counted through, each by itself.
+    """
+    dealt = counts.repartitionByRange("column_name", "value").withColumn("_part", F.spark_partition_id())
+    dealt = staged(dealt, "value-counts")
+    so_far, column = Window.partitionBy("column_name").orderBy("_part"), Window.partitionBy("column_name")
+    parts = dealt.groupBy("column_name", "_part").agg(F.sum("lines").alias("_n"))
+    parts = parts.withColumns({"_before": F.sum("_n").over(so_far) - F.col("_n"), "_last": F.sum("_n").over(column) - 1})
+    rank = {name: F.col("_last") * F.lit(share) for name, share in shares.items()}
+    reach = [(F.ceil(r) >= F.col("_before")) & (F.floor(r) < F.col("_before") + F.col("_n")) for r in rank.values()]
+    near = dealt.join(parts.where(reduce(Column.__or__, reach)), ["column_name", "_part"])
+    upto = F.sum("lines").over(Window.partitionBy("column_name", "_part").orderBy("value")) + F.col("_before")
+    near = near.withColumn("_upto", upto)
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((place < F.col("_upto")) & (place >= F.col("_upto") - F.col("lines")), F.col("value")))
+
+    ends = [f(r).alias(f"_{i}_{name}") for name, r in rank.items() for i, f in enumerate((lambda r: at(F.floor(r)), lambda r: at(F.ceil(r))))]
+    found = near.groupBy("column_name").agg(F.first("_last").alias("_last"), *ends)
+    part = {name: r - F.floor(r) for name, r in rank.items()}
+    between = [F.when(part[n] == 0, F.col(f"_0_{n}")).otherwise(F.col(f"_0_{n}") * (1 - part[n]) + F.col(f"_1_{n}") * part[n]).alias(n) for n in shares]
+    return found.select("column_name", *between)
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation) and max per column.
 
-    One group per column, so each column's quartiles are merged in its own task. The
-    deviation is taken around each column's mean (a table of one row per column, broadcast),
+    The lines are read once, into counts per column and value; everything else is computed from
+    those, and no task holds a whole column. The deviation is taken around each column's mean,
     which keeps it exact to double precision for large values such as ids.
     """
     columns = numeric_columns(df) if columns is None else list(columns)
-    long = _numeric_long(df, columns)
-    centers = long.groupBy("column_name").agg(F.avg("value").alias("_center"))
-    long = long.join(F.broadcast(centers), "column_name")
-    stats = long.groupBy("column_name").agg(
-        F.count("value").cast("bigint").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp(F.col("value") - F.col("_center")).alias("std"),
+    counts = _numeric_long(df, columns).where(F.col("value").isNotNull()).groupBy("column_name", "value")
+    counts = staged(counts.agg(F.count(F.lit(1)).alias("lines")), "value-counts")
+    stats = counts.groupBy("column_name").agg(
+        F.sum("lines").cast("bigint").alias("count"),
+        (F.sum(F.col("value") * F.col("lines")) / F.sum("lines")).alias("mean"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
-    return _with_every_column(stats, columns, "count").select(
-        "column_name",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
-    )
+    apart = counts.join(stats.select("column_name", "count", "mean"), "column_name")
+    squares = F.sum(F.col("lines") * F.pow(F.col("value") - F.col("mean"), F.lit(2)))
+    spread = apart.groupBy("column_name").agg(F.sqrt(F.try_divide(squares, F.max("count") - 1)).alias("std"))
+    whole = stats.join(spread, "column_name").join(exact_quantiles(counts, QUARTILES), "column_name")
+    return _with_every_column(whole, columns, "count").select("column_name", "count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def approx_numeric_quartiles(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10000) -> DataFrame:
@@ -262,13 +286,12 @@ def approx_top_values(df: DataFrame, support: float = 0.01) -> DataFrame:
 def crosstab(df: DataFrame, row: str, column: str, count_name: str = "lines") -> DataFrame:
     """Zero-filled counts of every (row value, column value) pair; null keys are left out.
 
-    Only the counts' own distinct values meet: each row value is expanded over the set of
-    column values, and the observed counts are joined in.
+    The distinct row values meet the distinct column values, as every cell is part of the result,
+    and the observed counts are joined in.
     """
     base = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
     counts = base.groupBy(row, column).agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
-    values = counts.agg(F.collect_set(column).alias("_values")).scalar()
-    grid = counts.select(row).distinct().withColumn("_values", values).select(row, F.explode("_values").alias(column))
+    grid = counts.select(row).distinct().crossJoin(counts.select(column).distinct())
     return grid.join(counts, [row, column], "left").na.fill(0, [count_name])
 
 
