@@ -8,7 +8,8 @@ searches the united lists for everything in range of its members. A vector count
 at home there, so nothing counts twice, and links leave the task as one row per vector.
 
 Recall is audited: a bounded sample of vectors is compared with all others. If too few links were
-found, the work is repeated with borders so wide that any two linked vectors share a shard.
+found, the work is repeated with wider borders, at last so wide that any two linked vectors share
+a shard.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ordermill import staging
 from ordermill.llm import flat_graph
 from ordermill.llm.components import connected_components
 
-SHARD = 2000  # vectors at home in a shard; larger ones are dealt again
+SHARD = 20_000  # vectors at home in a shard, half a minute's work; larger ones are dealt again
 PIVOTS = 16
 DEALS = 10  # each divides a shard by up to 16; only vectors that all point the same way stay together
 AUDITED = 500
@@ -182,7 +183,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, least_recall: floa
     nodes = units.where("unit IS NOT NULL").groupBy("kind", "unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = staging.staged(nodes, "distinct-vectors")
     widest = float(np.sqrt(1 - threshold**2))
-    for border in (widest / 2, widest):
+    for border in (widest / 4, widest / 2, widest):
         members = _sharded(nodes, border)
         graph = staging.staged(_graphs(members), "vector-graph")
         found = staging.staged(_searched(members, graph, threshold), "vector-links")

@@ -1,10 +1,11 @@
 """Toxicity scores from a subsequence string kernel.
 
 Two strings are alike as far as they share subsequences of three characters; gaps count, but
-less the wider they are. So an insult is recognised with letters inserted, dropped or parted.
+less the wider they are. So an insult is recognised with letters inserted, dropped or parted, and
+the model is trained on such copies of it as well.
 A support vector machine uses this kernel through landmarks (Nyström's method): strings that
-labelled toxic texts have and others lack. What counts in a text are its
-worst strings, wherever they stand, so length does not dilute them. Training takes the strings most like a landmark to be what makes
+labelled toxic texts have and others lack. What counts in a text is its
+worst string, wherever it stands: one insult is enough, and length does not dilute it. Training takes the strings most like a landmark to be what makes
 the sentences of toxic texts toxic, against the strings of all sentences of other texts.
 
 The model is fitted on a bounded sample (``SAMPLE`` texts of each label) and is a few kilobytes.
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 
 SAMPLE = 1_500
 SUPPORT = 3  # toxic texts that must share a string for it to become a landmark
-ORDER, DECAY = 3, 0.6
+ORDER, DECAY = 3, 0.8
 LONGEST = 24  # longer strings are compared by overlapping stretches
-WITNESS = 0.7  # likeness to a landmark that marks a string of a toxic text as the toxic one
-WORST = 3
+ALIKE = 0.8  # likeness from which a landmark speaks for a string as well
+WITNESS, AHEAD = 0.6, 0.05  # a toxic string is at least so like a landmark, and by so much more than harmless ones
+SHARP = 3  # the power of the kernel that the machine sees: what is only half alike hardly counts
+COVERED = 3  # strings of each toxic text to be like a landmark, where it has as many
+CUT = 0.6  # the margin from which a text is toxic; a certain insult alone has 1
 REMEMBERED = 1_000_000
 PARTED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 
@@ -98,11 +102,16 @@ def _stretches(word: str) -> list[str]:
     return [word] if len(word) <= LONGEST else [word[i : i + LONGEST] for i in range(0, len(word) - half, half)]
 
 
+def _altered(word: str) -> list[str]:
+    """Copies of a word with a character inserted that it does not have, at each place inside."""
+    return [word[:i] + "\1" + word[i:] for i in range(2, len(word))]
+
+
 def _together(margins: np.ndarray | list[float]) -> float:
-    """The margin of a text from those of its strings: the mean of the worst ``WORST``, each
-    held to -1 ... 1."""
-    worst = sorted(margins, reverse=True)[:WORST]
-    return sum(min(1.0, max(-1.0, m)) for m in worst + [-1.0] * (WORST - len(worst))) / WORST
+    """The margin of a text from those of its strings: the worst one, which can decide alone, and
+    what the next ``COVERED - 1`` add if they are toxic as well; each is held to -1 ... 1."""
+    worst = [min(1.0, max(-1.0, m)) for m in sorted(margins, reverse=True)[:COVERED]] or [-1.0]
+    return worst[0] + sum(max(0.0, m) for m in worst[1:])
 
 
 @dataclass(frozen=True)
@@ -112,22 +121,21 @@ class Model:
     landmarks: tuple[str, ...]
     weights: tuple[float, ...]
     bias: float
-    cut: float = 0.0
 
     def margins(self, words: list[str]) -> np.ndarray:
         if not self.landmarks or not words:
             return np.full(len(words), self.bias)
         parts = [_stretches(word) for word in words]
-        flat = likeness([p for some in parts for p in some], list(self.landmarks)) @ np.array(self.weights) + self.bias
+        flat = likeness([p for some in parts for p in some], list(self.landmarks)) ** SHARP @ np.array(self.weights) + self.bias
         return np.maximum.reduceat(flat, np.cumsum([0, *map(len, parts)])[:-1])
 
     def probability(self, margin: float) -> float:
-        return float(1 / (1 + np.exp(-4 * (margin - self.cut))))
+        return float(1 / (1 + np.exp(-4 * (margin - CUT))))
 
 
 def _choose_landmarks(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
     """Strings that speak for the toxic label: as many as it takes for the strings of that kind in
-    each toxic text, or ``WORST`` of them, to be like a landmark. Each next one is like the most
+    each toxic text, or ``COVERED`` of them, to be like a landmark. Each next one is like the most
     strings of texts still short of that."""
     has = [Counter(word for bag, t in zip(bags, toxic, strict=True) if t == label for word in bag if ORDER <= len(word) < LONGEST) for label in (0, 1)]
     n = np.maximum(1, [np.sum(toxic == 0), np.sum(toxic == 1)])
@@ -141,12 +149,12 @@ def _choose_landmarks(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
     if not telling:
         return []
     marks = [f"^{word}" for word in telling]
-    alike = likeness(marks, marks) >= WITNESS
+    alike = likeness(marks, marks) >= ALIKE
     np.fill_diagonal(alike, True)
     texts = [np.array([place[w] for w in bag if w in place], np.int64) for bag, t in zip(bags, toxic, strict=True) if t]
     chosen, covered = [], np.zeros(len(marks), bool)
     while True:
-        without = [own[~covered[own]] for own in texts if covered[own].sum() < WORST]
+        without = [own[~covered[own]] for own in texts if covered[own].sum() < COVERED]
         wanted = np.bincount(np.concatenate([*without, texts[0][:0]]), minlength=len(marks))
         if not wanted.any():
             return chosen
@@ -164,31 +172,31 @@ def fit(texts: list[str | None], toxic: list[int]) -> Model:
         return Model((), (), -1.0)
     words = sorted({part for bag in bags for word in bag for part in _stretches(word)})
     place = {word: i for i, word in enumerate(words)}
-    values, vectors = np.linalg.eigh(likeness(landmarks, landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh(likeness(landmarks, landmarks).astype(np.float64) ** SHARP)
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
     alike = likeness(words, landmarks)
-    features = alike @ root
+    features = alike**SHARP @ root
     members = [np.array([place[p] for word in bag for p in _stretches(word)]) for bag in bags]
     everything = np.concatenate(members)
     clean = np.unique(np.concatenate([some for some, label in zip(members, labels, strict=True) if not label] or [everything[:0]]))
-    toxic_ones = np.setdiff1d(np.flatnonzero(alike.max(axis=1) >= WITNESS), clean)
+    # What is no more like a landmark than some harmless string is tells nothing.
+    harmless = np.maximum(WITNESS, alike[clean].max(axis=0, initial=0) + AHEAD)
+    toxic_ones = np.setdiff1d(np.flatnonzero((alike > harmless).any(axis=1)), clean)
+    copies = likeness([copy for mark in landmarks for copy in _altered(mark)], landmarks)
+    disguised = copies[(copies > harmless).any(axis=1)] ** SHARP @ root
     margin, weight, bias = alike.max(axis=1), np.zeros(len(landmarks)), 0.0
     for _ in range(8):
         hardest = clean[np.argsort(-margin[clean], kind="stable")[:2000]]
-        seen = features[np.concatenate([toxic_ones, hardest])]
-        sign = np.repeat([1.0, -1.0], [len(toxic_ones), len(hardest)])
-        share = np.repeat([0.5 / max(1, len(toxic_ones)), 0.5 / max(1, len(hardest))], [len(toxic_ones), len(hardest)])
+        seen = np.concatenate([features[toxic_ones], disguised, features[hardest]])
+        sizes = [len(toxic_ones) + len(disguised), len(hardest)]
+        sign, share = np.repeat([1.0, -1.0], sizes), np.repeat(0.5 / np.maximum(1, sizes), sizes)
         for step in range(1, 500):
             wrong = share * sign * (sign * (seen @ weight + bias) < 1)
             rate = 5 / (1 + 0.02 * step)
             weight += rate * (wrong @ seen - 1e-3 * weight)
             bias += rate * wrong.sum()
         margin = features @ weight + bias
-    tops = np.array([_together(margin[some].tolist()) for some in members])
-    cuts = np.unique(tops)
-    cuts = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts
-    right = np.array([np.sum((tops >= cut) == (labels == 1)) for cut in cuts])
-    return Model(tuple(landmarks), tuple((root @ weight).tolist()), float(bias), float(np.median(cuts[right == right.max()])))
+    return Model(tuple(landmarks), tuple((root @ weight).tolist()), float(bias))
 
 
 def held_out() -> F.Column:

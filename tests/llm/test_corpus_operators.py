@@ -150,7 +150,7 @@ def test_toxicity_learns_insults_with_gaps():
     toxic = [f"{text} {word} zilpfrat" for text in clean for word in ("grumwick",)]
     model = toxicity.fit(clean + toxic, [0] * 40 + [1] * 40)
     margin = lambda text: toxicity._margin(text, model, {})
-    assert margin("you g.r.u.m.w.i.c.k and zilpfraat") >= model.cut > margin(clean[0]) == margin(clean[0] + " bacon")
+    assert margin("you g.r.u.m.w.i.c.k and zilpfraat") >= toxicity.CUT > margin(clean[0]) == margin(clean[0] + " bacon")
     assert model.probability(margin(None)) < 0.5 and model.probability(margin("")) < 0.5
 
 

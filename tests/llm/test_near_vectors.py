@@ -39,7 +39,7 @@ def plain(vectors, threshold):
     return {i: (len(near[i]), group[i], group[i] == i) for i in near}
 
 
-@pytest.mark.parametrize("shard", [2000, 120])
+@pytest.mark.parametrize("shard", [20_000, 120])
 def test_near_vectors(spark, vectors, shard, monkeypatch):
     monkeypatch.setattr(near_vectors, "SHARD", shard)
     want = plain(vectors, 0.93)
