@@ -17,8 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.concurrency import run_concurrently
 from ordermill.operators import kpis, star, validation
-from ordermill.plans.sinks import run_concurrently, write_csv, write_parquet
+from ordermill.plans.sinks import write_csv, write_parquet
 from ordermill.plans.store import Commit, StarStore, output_root
 from ordermill.schema import (
     DEVIATION,
@@ -159,7 +160,7 @@ def csv_folder_to_star(spark: SparkSession, folder: str, place_names: DataFrame,
     """
     lines = csv_files.drop_folder_lines(spark, folder)
     built = _star_of(lines, place_names)
-    if not built.keyed.isEmpty():
+    if csv_files.listed_files(spark, folder):
         _publish(built, output_root(spark, out_dir))
     orders = kpis.with_places(built.tables[FACT_ORDER_HEADER], built.tables[DIM_GEOGRAPHY])
     return orders.select(*STAR_COLUMNS[FACT_ORDER_HEADER], *GEO_COLUMNS)
