@@ -21,8 +21,8 @@ from ordermill.schema import (
     FACT_ORDER_HEADER,
     FACT_ORDER_LINEITEM,
     GEO_KEY,
+    KEY_COLUMNS,
 )
-from ordermill.staging import staged
 from ordermill.sources import drop_zone
 
 
@@ -50,12 +50,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.clean_part(_cleaned(spark, tables_dir))
 
 
-def _materialized_star(spark: SparkSession, tables_dir: str) -> star.Star:
-    """The star over keyed lines staged once, for reports that read all seven tables
-    (each table would otherwise rescan and reclean the lines)."""
-    t = _inputs(spark, tables_dir)
-    keyed, dim = star.keyed_lines(t["order_lines"], t["landed_files"], t["place_names"])
-    return star.star_from_keyed(staged(keyed, "keyed-lines"), staged(dim, "geography"))
+def _star_keys(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The key columns of the seven tables, over lines staged once (each table would otherwise
+    rescan and reclean the lines)."""
+    return star.staged_star(_cleaned(spark, tables_dir), KEY_COLUMNS).tables
 
 
 # --- drop zone -----------------------------------------------------------------------------
@@ -193,17 +191,17 @@ def fact_order_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated or null primary keys of the built star."""
-    return validation.primary_key_check(_materialized_star(spark, tables_dir).tables)
+    return validation.primary_key_check(_star_keys(spark, tables_dir))
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan foreign keys of the built star."""
-    return validation.foreign_key_check(_materialized_star(spark, tables_dir).tables)
+    return validation.foreign_key_check(_star_keys(spark, tables_dir))
 
 
 def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All key problems of the built star in one report."""
-    return validation.star_integrity_report(_materialized_star(spark, tables_dir).tables)
+    return validation.star_integrity_report(_star_keys(spark, tables_dir))
 
 
 def file_lineage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

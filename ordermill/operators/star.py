@@ -7,6 +7,7 @@ tuples 1..N by first appearance, and the line-item fact keeps every clean line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from ordermill.schema import (
     STAR_TABLES,
 )
 from ordermill.sources.drop_zone import accepted_lines
+from ordermill.staging import staged
 
 QUARANTINED = "quarantined"
 REASON = "reason"
@@ -149,17 +151,17 @@ def clean_part(cleaned: DataFrame) -> DataFrame:
     return add_quarantine_flags(cleaned).where(~F.col(QUARANTINED))
 
 
-def table_from_clean(clean: DataFrame, name: str) -> DataFrame:
+def table_from_clean(clean: DataFrame, name: str, columns: dict[str, list[str]] = STAR_COLUMNS) -> DataFrame:
     """One star table (any but the geography dimension) from clean lines: every line for the
     line-item fact, the first line of each key for the others. Only the order header needs
-    geography keys on the lines."""
-    cols = STAR_COLUMNS[name]
+    geography keys on the lines. ``columns`` can name fewer columns per table, its key first."""
+    cols = columns[name]
     return clean.select(*cols) if name == FACT_ORDER_LINEITEM else keep_first(clean, [cols[0]], cols)
 
 
-def dimension_tables(clean: DataFrame) -> dict[str, DataFrame]:
+def dimension_tables(clean: DataFrame, columns: dict[str, list[str]] = STAR_COLUMNS) -> dict[str, DataFrame]:
     """The dimensions and facts derived from clean lines (all but the geography dimension)."""
-    return {name: table_from_clean(clean, name) for name in STAR_TABLES if name != DIM_GEOGRAPHY}
+    return {name: table_from_clean(clean, name, columns) for name in STAR_TABLES if name != DIM_GEOGRAPHY}
 
 
 def orders_with_places(clean: DataFrame) -> DataFrame:
@@ -175,15 +177,24 @@ def build_star(order_lines: DataFrame, landed_files: DataFrame, place_names: Dat
     return star_from_keyed(keyed, dim)
 
 
-def star_from_keyed(keyed: DataFrame, dim: DataFrame) -> Star:
+def star_from_keyed(keyed: DataFrame, dim: DataFrame, columns: dict[str, list[str]] = STAR_COLUMNS) -> Star:
     """The seven tables from geography-keyed lines and the geography dimension."""
     star = Star(tables={}, keyed=keyed)
-    built = dimension_tables(star.clean)
+    built = dimension_tables(star.clean, columns)
     built[DIM_GEOGRAPHY] = dim
-    star.tables = {name: built[name].select(*STAR_COLUMNS[name]) for name in STAR_TABLES}
+    star.tables = {name: built[name].select(*columns[name]) for name in STAR_TABLES}
     return star
 
 
+def staged_star(cleaned: DataFrame, columns: dict[str, list[str]] = STAR_COLUMNS, also: Sequence[str] = ()) -> Star:
+    """The seven tables over cleaned lines that are read and cleaned once: only the columns of the
+    tables, and those named in ``also``, are staged, and places are numbered from there."""
+    needed = dict.fromkeys([*SOURCE_ORDER, "file_name", QUARANTINED, REASON, *GEO_COLUMNS, *also, *(c for cols in columns.values() for c in cols)])
+    lines = staged(add_quarantine_flags(cleaned).select(*[c for c in needed if c != GEO_KEY]), "cleaned-lines")
+    dim = staged(dim_geography(lines), "geography")
+    return star_from_keyed(fill_geography(lines).join(dim, GEO_COLUMNS, "left"), dim, columns)
+
+
 def star_additions(
     existing: dict[str, DataFrame], lines: DataFrame, place_names: DataFrame
 ) -> tuple[dict[str, DataFrame], DataFrame]:

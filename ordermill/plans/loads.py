@@ -5,8 +5,9 @@ publishes the seven tables plus the quarantine as one new generation of the stor
 ``incremental_star_upsert`` builds up to a cutoff, then merges later landings by appending
 only what they add. The exports and the KPI refresh write what reporting tools read.
 
-The cleaned, keyed lines feed seven tables, two key checks, the quarantine and the audit, so
-they are staged once in the shared checkpoint folder rather than recomputed.
+The cleaned lines feed seven tables, the quarantine and the audit, so they are staged once in the
+shared checkpoint folder. A load writes its tables to a generation nobody sees yet, checks and
+counts those, and then publishes or deletes them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.concurrency import run_concurrently
 from ordermill.operators import kpis, star, validation
+from ordermill.operators.cleaning import clean_lines
 from ordermill.plans.sinks import write_csv, write_parquet
 from ordermill.plans.store import Commit, StarStore, output_root
 from ordermill.schema import (
@@ -62,8 +64,7 @@ def _staged_star(spark: SparkSession, tables_dir: str) -> star.Star:
 
 
 def _star_of(lines: DataFrame, place_names: DataFrame) -> star.Star:
-    keyed, dim = star.keyed_from_lines(lines, place_names)
-    return star.star_from_keyed(staged(keyed, "keyed-lines"), staged(dim, "geography"))
+    return star.staged_star(clean_lines(lines, place_names), also=[*QUARANTINE_ORDER_COLUMNS, DEVIATION])
 
 
 def _stops_load(findings: DataFrame) -> bool:
@@ -73,10 +74,11 @@ def _stops_load(findings: DataFrame) -> bool:
     return not findings.where(~expected).isEmpty()
 
 
-def _record(frame: DataFrame, path: str, **about: object) -> None:
-    """Append the rows of one run to a log."""
+def _record(frame: DataFrame, path: str, run_id: str, **about: object) -> None:
+    """Add the rows of one run to a log, in a folder of its own as other runs may write, too."""
+    about["run_id"] = run_id
     now = F.lit(dt.datetime.now()).cast("timestamp_ntz")
-    frame.withColumns({**{k: F.lit(v) for k, v in about.items()}, "run_at": now}).write.mode("append").parquet(path)
+    frame.withColumns({**{k: F.lit(v) for k, v in about.items()}, "run_at": now}).write.parquet(f"{path}/run={run_id}")
 
 
 def _rows(spark: SparkSession, name_col: str, rows: dict[str, int], extra: dict | None = None) -> DataFrame:
@@ -95,31 +97,40 @@ def star_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     all findings are appended to ``<root>/_findings`` and the counts to ``<root>/_audit``.
     """
     built = _staged_star(spark, tables_dir)
-    written, _ = _publish(built, output_root(spark, out_dir))
-    return _rows(spark, "table_name", _row_counts(built), {"written": written})
+    written, _, counts = _publish(built, output_root(spark, out_dir))
+    return _rows(spark, "table_name", counts, {"written": written})
 
 
-def _row_counts(built: star.Star) -> dict[str, int]:
-    """Rows of the seven tables as built, and of the quarantine."""
-    counts = {r.table_name: r.rows for r in validation.table_counts(built.tables).collect()}
-    return {**{n: counts[n] for n in STAR_TABLES}, "quarantine": built.rejected.count()}
+def _row_counts(audit: DataFrame) -> dict[str, int]:
+    """Rows of the seven tables as built, and of the quarantine, from the counts of a load."""
+    counts = {r.stage: r.rows for r in audit.collect()}
+    return {**{n: counts[n] for n in STAR_TABLES}, "quarantine": counts["quarantined"]}
 
 
-def _publish(built: star.Star, root: str) -> tuple[bool, str]:
-    """Check the keys, record findings and counts, and write the star and its quarantine as one
-    new generation unless a finding forbids it. Returns whether it was written, and the run's id."""
+def _publish(built: star.Star, root: str) -> tuple[bool, str, dict[str, int]]:
+    """Write the star and its quarantine as a new generation, check its keys, record findings and
+    counts, and publish it unless a finding forbids it; then it is deleted again. Returns whether
+    it was published, the run's id and the rows by table."""
     spark = built.keyed.sparkSession
-    findings = staged(validation.star_integrity_report(built.tables), "key-findings")
-    ok, run_id = not _stops_load(findings), uuid.uuid4().hex
+    store = StarStore(spark, f"{root}/star")
+    generation, run_id = store.new_generation(), uuid.uuid4().hex
+    store.write_batch(generation, 1, built.tables)
+    tables = store.read(_staged(generation, 1))
+    findings, audit = run_concurrently(
+        [
+            lambda: staged(validation.star_integrity_report(tables), "key-findings"),
+            lambda: staged(validation.load_audit_counts(star.Star(tables, built.keyed)), "audit-counts"),
+        ]
+    )
+    ok = not _stops_load(findings)
     _record(findings, f"{root}/_findings", run_id=run_id)
-    _record(validation.load_audit_counts(built), f"{root}/_audit", run_id=run_id, written=ok)
+    _record(audit, f"{root}/_audit", run_id=run_id, written=ok)
     if ok:
-        store = StarStore(spark, f"{root}/star")
-        generation = store.new_generation()
-        store.write_batch(generation, 1, built.tables)
         write_quarantine(quarantine_rows(built.keyed), f"{root}/star/{generation}/quarantine")
         store.commit(generation, 1, "load")
-    return ok, run_id
+    else:
+        store.discard(generation)
+    return ok, run_id, _row_counts(audit)
 
 
 #: City of each zip code that lines carried in the wrong column, as reviewed.
@@ -141,12 +152,12 @@ def quarantine_release(
     held = _staged_star(spark, tables_dir)
     corrected = star.release_corrected(held.keyed, corrections)
     released = star.star_from_keyed(corrected.drop(star.OLD_CITY), held.tables[DIM_GEOGRAPHY])
-    written, run_id = _publish(released, root)
+    written, run_id, after = _publish(released, root)
     changes = corrected.where(F.col(star.OLD_CITY).isNotNull()).select(
         "drop_id", "line_no", "customer_zipcode", star.OLD_CITY, F.col("customer_city").alias("new_city")
     )
     _record(changes, f"{root}/_released", run_id=run_id, written=written)
-    before, after = _row_counts(held), _row_counts(released)
+    before = _row_counts(validation.load_audit_counts(held))
     rows = [(name, before[name], after[name]) for name in before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 

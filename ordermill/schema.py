@@ -177,6 +177,11 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     (FACT_ORDER_LINEITEM, "order_item_cardprod_id", DIM_PRODUCT, "product_card_id"),
 ]
 
+# The columns of each star table that key checks read, the primary key first.
+KEY_COLUMNS: dict[str, list[str]] = {
+    name: [key, *(column for child, column, *_ in FOREIGN_KEYS if child == name)] for name, key in PRIMARY_KEYS.items()
+}
+
 # Supposed copy-column pairs of the export.
 COPY_COLUMN_PAIRS: list[tuple[str, str]] = [
     ("customer_id", "order_customer_id"),
