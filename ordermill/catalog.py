@@ -285,6 +285,16 @@ def kpi_restatement(spark: SparkSession, tables_dir: str, delay_days: int = 30)
     return kpis.kpi_restatement(_clean(spark, tables_dir), delay_days)
 
 
+def late_share_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a market and shipping mode ships late clearly more often than before."""
+    return kpis.late_share_alerts(star.orders_with_places(_clean(spark, tables_dir)))
+
+
+def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return kpis.products_ordered_together(star.table_from_clean(_clean(spark, tables_dir), FACT_ORDER_LINEITEM))
+
+
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each customer's details and the time it held."""
     return history.customer_history(_clean(spark, tables_dir))

@@ -52,6 +52,8 @@ REFERENCE_SQL: dict[str, str] = {
     "line_margin_by_category": kpis_sql.LINE_MARGIN_BY_CATEGORY,
     "order_totals": kpis_sql.ORDER_TOTALS,
     "kpi_restatement": kpis_sql.KPI_RESTATEMENT,
+    "late_share_alerts": kpis_sql.LATE_SHARE_ALERTS,
+    "products_ordered_together": kpis_sql.PRODUCTS_ORDERED_TOGETHER,
     "customer_history": star_sql.CUSTOMER_HISTORY,
     "hot_key_share": profiling_sql.HOT_KEY_SHARE,
     "profile_shape": profiling_sql.PROFILE_SHAPE,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.ordering import keep_first
 from ordermill.schema import DEVIATION, GEO_COLUMNS, GEO_KEY
+from ordermill.staging import staged
 
 CANCELLED = "Shipping canceled"
 
@@ -187,3 +188,48 @@ def order_totals(clean: DataFrame) -> DataFrame:
         F.sum("order_profit_per_order").alias("profit"),
     )
     return totals.withColumn("margin", F.try_divide("profit", "net_sales"))
+
+
+def late_share_alerts(orders: DataFrame, baseline_weeks: int = 12, least_orders: int = 30) -> DataFrame:
+    """Per market, shipping mode and week (its Monday): orders, late ones and their share, the same
+    over the ``baseline_weeks`` calendar weeks before together, and whether the week is an alert.
+
+    It is one if the baseline has ``least_orders`` and the late share lies over three standard
+    errors above the baseline's. Cancelled and undated orders are left out. Orders are counted by
+    week first, so a window only ever holds one row per week.
+    """
+    weekly = (
+        orders.where(_not_cancelled() & F.col("order_date").isNotNull())
+        .groupBy("market", "shipping_mode", F.trunc(F.to_date("order_date"), "week").alias("week"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col(DEVIATION) > 0).alias("late"))
+    )
+    before = Window.partitionBy("market", "shipping_mode").orderBy(F.unix_date("week")).rangeBetween(-7 * baseline_weeks, -7)
+    known = weekly.withColumn("baseline_orders", F.coalesce(F.sum("orders").over(before), F.lit(0))).withColumn(
+        "baseline_share", F.try_divide(F.sum("late").over(before), F.col("baseline_orders"))
+    )
+    p, late_share = F.col("baseline_share"), F.col("late") / F.col("orders")
+    limit = p + 3 * F.sqrt(p * (1 - p) / F.col("orders"))
+    alert = (F.col("baseline_orders") >= least_orders) & (F.col("late_share") > F.col("upper_limit"))
+    return known.select(
+        "market", "shipping_mode", "week", "orders", "late", late_share.alias("late_share"), "baseline_orders", "baseline_share", limit.alias("upper_limit")
+    ).withColumn("alert", F.coalesce(alert, F.lit(False)))
+
+
+def products_ordered_together(line_items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: orders with both and with each, and lift, which is
+    above 1 if they meet more often than by chance.
+
+    An order counts once per product, however many lines repeat it, so even the largest order
+    gives no more pairs than the catalogue has.
+    """
+    product = F.col("order_item_cardprod_id").cast("bigint").alias("product")
+    baskets = staged(line_items.select("order_id", product).where("product IS NOT NULL").distinct(), "baskets")
+    first, second = (baskets.select("order_id", F.col("product").alias(name)) for name in ("product_a", "product_b"))
+    both = first.join(second, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    each = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    of_a, of_b = (each.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"orders_{x}")) for x in "ab")
+    all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("orders_both").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return both.join(of_a, "product_a").join(of_b, "product_b").select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift")
+    )

@@ -105,3 +105,42 @@ KPI_RESTATEMENT = compose(
        f.on_time / nullif(f.open_orders, 0) - p.on_time / nullif(p.open_orders, 0) AS rate_change
 FROM figures f LEFT JOIN first_figures p USING (month)""",
 )
+
+LATE_SHARE_ALERTS = compose(
+    [
+        *STAR_CTES,
+        f"""weekly AS (
+  SELECT market, shipping_mode, date_trunc('week', order_date)::DATE AS week, count(*) AS orders,
+         count(*) FILTER (WHERE Lead_Time_Deviation > 0) AS late
+  FROM {_HEADER_PLACES}
+  WHERE delivery_status IS DISTINCT FROM 'Shipping canceled' AND order_date IS NOT NULL GROUP BY ALL
+)""",
+        """compared AS (
+  SELECT w.market, w.shipping_mode, w.week, w.orders, w.late, coalesce(sum(b.orders), 0) AS baseline_orders,
+         sum(b.late) / sum(b.orders) AS p
+  FROM weekly w LEFT JOIN weekly b ON w.market = b.market AND w.shipping_mode IS NOT DISTINCT FROM b.shipping_mode
+       AND b.week < w.week AND b.week >= w.week - INTERVAL 84 DAY
+  GROUP BY ALL
+)""",
+    ],
+    """SELECT market, shipping_mode, week, orders, late, late / orders AS late_share, baseline_orders, p AS baseline_share,
+       p + 3 * sqrt(p * (1 - p) / orders) AS upper_limit,
+       coalesce(baseline_orders >= 30 AND late / orders > p + 3 * sqrt(p * (1 - p) / orders), FALSE) AS alert
+FROM compared""",
+)
+
+PRODUCTS_ORDERED_TOGETHER = compose(
+    [
+        *STAR_CTES,
+        """baskets AS (
+  SELECT DISTINCT order_id, order_item_cardprod_id AS product FROM fact_order_lineitem WHERE order_item_cardprod_id IS NOT NULL
+)""",
+        "each_product AS (SELECT product, count(*) AS n FROM baskets GROUP BY product)",
+        "all_orders AS (SELECT count(DISTINCT order_id) AS n FROM baskets)",
+    ],
+    """SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_both, x.n AS orders_a, y.n AS orders_b,
+       count(*)::DOUBLE * t.n / (x.n::DOUBLE * y.n) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product < b.product
+JOIN each_product x ON a.product = x.product JOIN each_product y ON b.product = y.product, all_orders t
+GROUP BY a.product, b.product, x.n, y.n, t.n""",
+)

@@ -24,6 +24,8 @@ ODD_JOBS = [
     "crosstab_status_by_deviation",
     "describe_numeric",
     "on_time_rate",
+    "late_share_alerts",
+    "products_ordered_together",
 ]
 
 
