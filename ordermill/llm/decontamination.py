@@ -3,24 +3,27 @@
 A passage is a window of ``window`` consecutive words of an item (all its words, if it has
 fewer). Word k-grams are winnowed: of every run of k-grams as long as a window, the least hash
 is kept. Whoever shares a window shares its least hash, so joining the kept hashes of documents
-with those of items misses nothing. Documents with such candidates are then compared word by
-word, each hit extended to all the words its window covers.
+with those of items misses nothing. Each hit is then extended to its whole window and compared
+word by word with the distinct windows of all items. Only windows that are really shared are
+joined with the items they come from, so a phrase that many documents and items have in common
+pairs none of them.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import staging
 from ordermill.llm.rolling import sliding_minima, stretch_hashes
 
 WINDOW = 10
+CHUNK = 10_000  # windows handed on at once
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: A-Z to a-z; any other ASCII character but a digit or letter to a space.
 _FOLD = bytes(b if b > 127 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
@@ -44,10 +47,10 @@ class Words:
         n = max(0, len(self.words) - size + 1)
         return stretch_hashes(self.joined, self.starts[:n], self.ends[size - 1 :]) if n else np.zeros(0, np.uint64)
 
-    def winnowed(self, window: int) -> np.ndarray:
-        """The least hash of every stretch of ``window`` words, each once."""
+    def minima(self, window: int) -> np.ndarray:
+        """The least hash of every stretch of ``window`` words."""
         size = (window + 1) // 2
-        return np.unique(sliding_minima(self.grams(size), window - size + 1))
+        return sliding_minima(self.grams(size), window - size + 1)
 
     def gram(self, at: int, size: int) -> bytes:
         return self.joined[self.starts[at] : self.ends[at + size - 1]]
@@ -65,7 +68,7 @@ def _fingerprints(texts: DataFrame, windows: list[int]) -> DataFrame:
                     if words := words_of(text[row].as_py()):
                         found = Words(words)
                         for window in windows:
-                            kept = found.winnowed(window)
+                            kept = np.unique(found.minima(window))
                             hashes.append(kept)
                             rows.append(np.full(len(kept), row))
                             lengths.append(np.full(len(kept), window, np.int32))
@@ -76,34 +79,68 @@ def _fingerprints(texts: DataFrame, windows: list[int]) -> DataFrame:
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, window int, hash long")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
-    """(item, text, window) of the items that have words, and the window lengths in use."""
+def _item_passages(benchmark: DataFrame, window: int) -> DataFrame:
+    """(item, window, hash, passage): every window of the items, with its least hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = pa.array([min(window, len(words_of(t.as_py()))) for t in batch.column(1)], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, n], ["item", "text", "window"])
+            for item, text in zip(*batch.columns, strict=True):
+                if words := words_of(text.as_py()):
+                    found, length = Words(words), min(window, len(words))
+                    hashes = found.minima(length).view(np.int64)
+                    for low in range(0, len(hashes), CHUNK):
+                        some = hashes[low : low + CHUNK]
+                        passages = [found.gram(at, length).decode() for at in range(low, low + len(some))]
+                        columns = [[item.as_py()] * len(some), np.full(len(some), length, np.int32), some, passages]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["item", "window", "hash", "passage"])
 
     named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("string").alias("text"))
-    items = staging.staged(named.mapInArrow(run, "item string, text string, window int").where("window > 0"), "benchmark-items")
-    return items, sorted(r["window"] for r in items.select("window").distinct().collect())
-
-
-def _hits(words: Words, items: list[dict]) -> tuple[int, list[str]]:
-    """How many words lie in windows of ``items``, and the items they come from."""
-    edges, found = np.zeros(len(words.words) + 1, np.int64), set()
-    grams: dict[int, np.ndarray] = {}
-    for item in items:
-        own, size = Words(words_of(item["text"])), item["window"]
-        if size not in grams:
-            grams[size] = words.grams(size)
-        wanted = {own.gram(i, size) for i in range(len(own.words) - size + 1)}
-        for at in np.flatnonzero(np.isin(grams[size], own.grams(size))).tolist():
-            if words.gram(at, size) in wanted:
-                edges[at] += 1
-                edges[at + size] -= 1
-                found.add(item["item"])
-    return int(np.count_nonzero(np.cumsum(edges))), sorted(found)
+    return named.mapInArrow(run, "item string, window int, hash long, passage string").distinct()
+
+
+def _extended(marked: DataFrame) -> DataFrame:
+    """(id, window, at, passage): the windows of each text whose least hash is among its marks, from
+    ``marked`` (id, text, marks)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text, marks in zip(*batch.columns, strict=True):
+                found, wanted = Words(words_of(text.as_py())), {}
+                for mark in marks.as_py():
+                    wanted.setdefault(mark["window"], []).append(mark["hash"])
+                for length, hashes in wanted.items():
+                    places = np.flatnonzero(np.isin(found.minima(length).view(np.int64), np.array(hashes, np.int64)))
+                    for low in range(0, len(places), CHUNK):
+                        some = places[low : low + CHUNK]
+                        passages = [found.gram(at, length).decode() for at in some.tolist()]
+                        columns = [[name.as_py()] * len(some), np.full(len(some), length, np.int32), some.astype(np.int64), passages]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "window", "at", "passage"])
+
+    return marked.mapInArrow(run, "id string, window int, at long, passage string")
+
+
+def shared_passages(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """(id, window, at, passage): where ``texts`` (id, text) hold one of ``passages`` (window, hash,
+    passage)."""
+    # Staged tables have a known size: Spark broadcasts a small side, but not a large one.
+    known = staging.staged(passages.select("window", "hash").distinct(), "benchmark-hashes")
+    lengths = sorted(r["window"] for r in known.select("window").distinct().collect())
+    shared = _fingerprints(texts, lengths).join(known, ["window", "hash"], "left_semi")
+    marks = staging.staged(shared.groupBy("id").agg(F.collect_set(F.struct("window", "hash")).alias("marks")), "benchmark-marks")
+    return _extended(texts.join(marks, "id").select("id", "text", "marks")).join(
+        passages.select("window", "passage").distinct(), ["window", "passage"], "left_semi"
+    )
+
+
+def _covered(stretches: Column) -> Column:
+    """How many words lie in any of the stretches (begin, end), sorted by begin."""
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto"))
+
+    def add(so_far: Column, one: Column) -> Column:
+        new = F.greatest(one.end - F.greatest(one.begin, so_far.upto), F.lit(0))
+        return F.struct((so_far.n + new).alias("n"), F.greatest(so_far.upto, one.end).alias("upto"))
+
+    return F.aggregate(stretches, start, add, lambda total: total.n)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -112,33 +149,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     Null and empty texts have no words and hit nothing; an item without words is no item, one
     without item_id is named by an empty string, and rows that repeat an item_id are one item.
-    An empty benchmark leaves every document clean. Other columns are ignored.
+    An empty benchmark leaves every document clean. Rows that repeat a doc_id are judged by their
+    own texts. Other columns are ignored.
     """
-    items, windows = _item_windows(benchmark, window)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Staged, so that Spark knows their size: a small side is broadcast, a large one is not.
-    known = staging.staged(
-        _fingerprints(items.select(F.col("item").alias("id"), "text"), windows).withColumnRenamed("id", "item").distinct(), "benchmark-hashes"
-    )
-    pairs = _fingerprints(texts.withColumnRenamed("doc_id", "id"), windows).join(known, ["window", "hash"]).select("id", "item", "window").distinct()
-    held = pairs.join(items, ["item", "window"]).groupBy("id").agg(F.collect_set(F.struct("item", "text", "window")).alias("items"))
-    candidates = staging.staged(held, "benchmark-candidates")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, near in zip(*batch.columns, strict=True):
-                words = words_of(text.as_py())
-                n_hit, names = _hits(Words(words), near.as_py()) if near.is_valid else (0, [])
-                digest = hashlib.sha256(",".join(names).encode()).hexdigest()
-                rows.append((doc_id.as_py(), len(words), n_hit, len(names), digest, n_hit > 0))
-            yield pa.RecordBatch.from_pylist([dict(zip(out.names, r, strict=True)) for r in rows], out)
-
-    out = pa.schema(
-        [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string()), ("contaminated", pa.bool_())]
-    )
-    return texts.join(candidates, texts.doc_id.eqNullSafe(candidates.id), "left").select("doc_id", "text", "items").mapInArrow(
-        run, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+    passages = staging.staged(_item_passages(benchmark, window), "benchmark-passages")
+    text = F.col("text").cast("string")
+    row = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text).cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("id"), text.alias("text"))
+    hits = staging.staged(shared_passages(texts.select("id", "text"), passages), "benchmark-hits")
+    stretch = F.struct(F.col("at").alias("begin"), (F.col("at") + F.col("length")).alias("end"))
+    longest = hits.groupBy("id", "at").agg(F.max("window").alias("length"))
+    covered = longest.groupBy("id").agg(_covered(F.array_sort(F.collect_list(stretch))).alias("n_hit"))
+    items = hits.select("id", "window", "passage").distinct().join(passages.select("window", "passage", "item").distinct(), ["window", "passage"])
+    named = items.groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    found = texts.select("doc_id", "id", n_words.alias("n_words")).join(covered.join(named, "id"), "id", "left")
+    names = F.coalesce("items", F.array().cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.size(names).cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
     )
 
 
