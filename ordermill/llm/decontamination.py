@@ -56,29 +56,6 @@ class Words:
         return self.joined[self.starts[at] : self.ends[at + size - 1]]
 
 
-def _fingerprints(texts: DataFrame, windows: list[int]) -> DataFrame:
-    """(id, window, hash) from ``texts`` (id, text), for each of the window lengths."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, text = batch.columns
-            for low in range(0, batch.num_rows, 256):
-                rows, lengths, hashes = [], [], []
-                for row in range(low, min(low + 256, batch.num_rows)):
-                    if words := words_of(text[row].as_py()):
-                        found = Words(words)
-                        for window in windows:
-                            kept = np.unique(found.minima(window))
-                            hashes.append(kept)
-                            rows.append(np.full(len(kept), row))
-                            lengths.append(np.full(len(kept), window, np.int32))
-                if hashes:
-                    columns = [ids.take(pa.array(np.concatenate(rows))), np.concatenate(lengths), np.concatenate(hashes).view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([columns[0], *map(pa.array, columns[1:])], ["id", "window", "hash"])
-
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, window int, hash long")
-
-
 def _item_passages(benchmark: DataFrame, window: int) -> DataFrame:
     """(item, window, hash, passage): every window of the items, with its least hash."""
 
@@ -98,38 +75,47 @@ def _item_passages(benchmark: DataFrame, window: int) -> DataFrame:
     return named.mapInArrow(run, "item string, window int, hash long, passage string").distinct()
 
 
-def _extended(marked: DataFrame) -> DataFrame:
-    """(id, window, at, passage): the windows of each text whose least hash is among its marks, from
-    ``marked`` (id, text, marks)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, text, marks in zip(*batch.columns, strict=True):
-                found, wanted = Words(words_of(text.as_py())), {}
-                for mark in marks.as_py():
-                    wanted.setdefault(mark["window"], []).append(mark["hash"])
-                for length, hashes in wanted.items():
-                    places = np.flatnonzero(np.isin(found.minima(length).view(np.int64), np.array(hashes, np.int64)))
-                    for low in range(0, len(places), CHUNK):
-                        some = places[low : low + CHUNK]
-                        passages = [found.gram(at, length).decode() for at in some.tolist()]
-                        columns = [[name.as_py()] * len(some), np.full(len(some), length, np.int32), some.astype(np.int64), passages]
-                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "window", "at", "passage"])
-
-    return marked.mapInArrow(run, "id string, window int, at long, passage string")
+def _hash_bits(passages: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for the low end of every hash in ``passages``, 64 bits for each hash but at
+    most 16 MB, whatever the benchmark's size. A fuller one only lets more windows through to the
+    exact join."""
+    hashes = passages.select("hash").distinct()
+    bits = 1 << min(27, max(15, (64 * hashes.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
+    packed = np.zeros((bits // 2**15, 2**12), np.uint8)
+    for row in parts.collect():
+        packed[row.part - 1] = np.frombuffer(row.bitmap, np.uint8)
+    return packed.ravel()
 
 
 def shared_passages(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """(id, window, at, passage): where ``texts`` (id, text) hold one of ``passages`` (window, hash,
-    passage)."""
-    # Staged tables have a known size: Spark broadcasts a small side, but not a large one.
-    known = staging.staged(passages.select("window", "hash").distinct(), "benchmark-hashes")
-    lengths = sorted(r["window"] for r in known.select("window").distinct().collect())
-    shared = _fingerprints(texts, lengths).join(known, ["window", "hash"], "left_semi")
-    marks = staging.staged(shared.groupBy("id").agg(F.collect_set(F.struct("window", "hash")).alias("marks")), "benchmark-marks")
-    return _extended(texts.join(marks, "id").select("id", "text", "marks")).join(
-        passages.select("window", "passage").distinct(), ["window", "passage"], "left_semi"
-    )
+    """(id, window, hash, passage, at): where ``texts`` (id, text) hold one of ``passages`` (window,
+    hash, passage). Texts are read once and never shuffled; only windows whose least hash the
+    items may have leave their task."""
+    lengths = sorted(r["window"] for r in passages.select("window").distinct().collect())
+    shared = texts.sparkSession.sparkContext.broadcast(_hash_bits(passages))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        last = np.uint64(len(bits) * 8 - 1)
+        for batch in batches:
+            for name, text in zip(*batch.columns, strict=True):
+                if not (words := words_of(text.as_py())):
+                    continue
+                found = Words(words)
+                for length in lengths:
+                    hashes = found.minima(length)
+                    low = (hashes & last).astype(np.int64)
+                    places = np.flatnonzero(bits[low >> 3] >> (low & 7).astype(np.uint8) & 1)
+                    for start in range(0, len(places), CHUNK):
+                        some = places[start : start + CHUNK]
+                        passage = [found.gram(at, length).decode() for at in some.tolist()]
+                        columns = [[name.as_py()] * len(some), np.full(len(some), length, np.int32), hashes[some].view(np.int64), passage, some]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "window", "hash", "passage", "at"])
+
+    windows = texts.mapInArrow(run, "id string, window int, hash long, passage string, at long")
+    return windows.join(passages.select("window", "hash", "passage").distinct(), ["window", "hash", "passage"], "left_semi")
 
 
 def _covered(stretches: Column) -> Column:
