@@ -108,7 +108,8 @@ def close_prints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     home = copies.where("home").select("anchor", F.col("fingerprint").alias("a"))
     near = copies.select("anchor", F.col("fingerprint").alias("b"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return home.join(near, (home.anchor == near.anchor) & (F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
+    # Spark takes the copies to be as small as the fingerprints they are made from, and would broadcast them.
+    return home.join(near.hint("merge"), (home.anchor == near.anchor) & (F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, seed: int = 42) -> DataFrame:

@@ -55,6 +55,12 @@ def test_every_close_pair_shares_an_anchor(spark):
     assert {(r.a, r.b) for r in found.collect()} == want
 
 
+def test_copied_fingerprints_are_never_broadcast(spark, capsys):
+    """They are some sixty times as many as the fingerprints, whose size Spark goes by."""
+    near_copies.close_prints(spark.range(1000).selectExpr("id * 97 AS fingerprint")).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_exact_copies(docs):
     texts = {i: text or "" for i, text, _ in TEXTS}
     same = {i: [j for j in texts if texts[j] == texts[i]] for i in texts}
