@@ -129,8 +129,8 @@ def _counted(coded: DataFrame, sizes: range, common: np.ndarray, first: np.ndarr
         for batch in batches:
             for lang in batch.column(0).unique():
                 docs = batch.filter(pc.equal(batch.column(0), lang)).column(1)
-                for at in range(0, len(docs), 2000):
-                    for found in _tally(docs.slice(at, 2000).flatten().to_numpy(), sizes, common, first, pair):
+                for at in range(0, len(docs), 500):
+                    for found in _tally(docs.slice(at, 500).flatten().to_numpy(), sizes, common, first, pair):
                         yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found[0])), *map(pa.array, found)], ["lang", *names])
 
     rows = coded.select("lang", "codes").mapInArrow(run, f"lang string, {', '.join(f'{n} long' for n in names)}")
