@@ -51,3 +51,17 @@ def test_collocations(spark, rows, top, least):
 
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_workers_get_few_documents_at_a_time(spark, monkeypatch):
+    batches, staged = [], phrases.staging.staged
+
+    def watched(df, name):
+        batches.append(int(spark.conf.get(phrases.ARROW_ROWS)))
+        return staged(df, name)
+
+    monkeypatch.setattr(phrases.staging, "staged", watched)
+    before = spark.conf.get(phrases.ARROW_ROWS)
+    phrases.collocations(spark.createDataFrame([("a b",)] * 3, "text string").selectExpr("text", "'en' AS lang"), least=2)
+    assert batches and max(batches) <= 1000
+    assert spark.conf.get(phrases.ARROW_ROWS) == before
