@@ -142,7 +142,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     text = F.col("text").cast("string")
     row = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text).cast("string"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("id"), text.alias("text"))
-    hits = staging.staged(shared_passages(texts.select("id", "text"), passages), "benchmark-hits")
+    hits = staging.staged_texts(shared_passages(texts.select("id", "text"), passages), "benchmark-hits")
     stretch = F.struct(F.col("at").alias("begin"), (F.col("at") + F.col("length")).alias("end"))
     longest = hits.groupBy("id", "at").agg(F.max("window").alias("length"))
     covered = longest.groupBy("id").agg(_covered(F.array_sort(F.collect_list(stretch))).alias("n_hit"))

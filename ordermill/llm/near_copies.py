@@ -121,7 +121,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, seed:
     and are linked like any others. Repeated rows get equal results; a null doc_id stays null
     and names no group. Other columns of ``docs`` are ignored.
     """
-    prints = staging.staged(fingerprints(docs, shingle, seed), "fingerprints")
+    prints = staging.staged_texts(fingerprints(docs, shingle, seed), "fingerprints")
     classes = staging.staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(close_prints(classes.select("fingerprint"), max_bits))
     rooted = classes.join(roots, classes.fingerprint == roots.node, "left").select(

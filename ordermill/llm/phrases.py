@@ -31,8 +31,6 @@ LONGEST = 5
 WAVE = 8  # first words of a wave are at most this many times as frequent as its rarest
 FILTER_BITS = 24  # a filter has 2**24 bits, two megabytes
 REMEMBERED = 200_000  # words a task keeps the codes of
-ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-BATCH_DOCS = 1000  # documents that Spark hands to a Python worker at a time
 
 # Punctuation and line breaks end a piece and become "."; A-Z become a-z.
 _CLEAN = bytes.maketrans(b".,;:!?\n\v\f\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b"." * 10 + b"abcdefghijklmnopqrstuvwxyz")
@@ -182,7 +180,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100) -> DataFram
     each time; other columns are ignored. A language without such phrases has no rows.
     """
     # Whole documents are long rows: Spark's usual 10,000 at a time fill an executor's memory.
-    with staging.setting(docs.sparkSession, ARROW_ROWS, str(BATCH_DOCS)):
+    with staging.setting(docs.sparkSession, staging.ARROW_ROWS, str(staging.BATCH_DOCS)):
         return _collocations(docs, top, least)
 
 

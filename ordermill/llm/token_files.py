@@ -35,7 +35,7 @@ MAGIC = b"OMTOK001"
 CHUNK_IDS = 65_536
 END_ID = 1
 REMEMBERED = 1_500_000
-PORTION = 16_000_000
+PORTION = 4_000_000
 
 
 class Encoder:
@@ -95,7 +95,8 @@ class Encoder:
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         firsts, which = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes[which])))
-        places = np.arange(ends[-1]) + np.repeat(firsts[which] - ends[:-1], sizes[which])
+        places = np.repeat(firsts[which] - ends[:-1], sizes[which])
+        places += np.arange(ends[-1])
         ids = np.frombuffer(b"".join(found), "<u4")[places]
         bounds = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))]
         return [ids[low:high].tobytes() for low, high in pairwise(bounds.tolist())]
@@ -199,7 +200,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    return staging.staged(ordered.mapInArrow(run, "part long, path string, n_ids long"), "token-file-list")
+    return staging.staged_texts(ordered.mapInArrow(run, "part long, path string, n_ids long"), "token-file-list")
 
 
 def read_token_files(written: DataFrame) -> DataFrame:

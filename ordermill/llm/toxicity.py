@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill import staging
+
 SAMPLE = 1_500
 SUPPORT = 3  # toxic texts that must share a string for it to become a landmark
 ORDER, DECAY = 3, 0.8
@@ -33,7 +35,7 @@ WITNESS, AHEAD = 0.6, 0.05  # a toxic string is at least so like a landmark, and
 SHARP = 3  # the power of the kernel that the machine sees: what is only half alike hardly counts
 COVERED = 3  # strings of each toxic text to be like a landmark, where it has as many
 CUT = 0.6  # the margin from which a text is toxic; a certain insult alone has 1
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 PARTED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 
 
@@ -216,6 +218,14 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
 _KNOWN: dict[Model, dict[str, float]] = {}
 
 
+def _remembered(model: Model) -> dict[str, float]:
+    """What this worker knows of strings by ``model``. Workers outlive a job and serve others, so
+    what was known by an earlier model is forgotten."""
+    if model not in _KNOWN:
+        _KNOWN.clear()
+    return _KNOWN.setdefault(model, {})
+
+
 def _margin(text: str | None, model: Model, known: dict[str, float]) -> float:
     strings = strings_of(text)
     new = strings.difference(known)
@@ -236,7 +246,7 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     but doc_id and text are ignored, and doc_id only tells what is held out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _KNOWN.setdefault(model, {})
+        known = _remembered(model)
         for batch in batches:
             scores = [model.probability(_margin(text.as_py(), model, known)) for text in batch.column(2)]
             predicted = pa.array([int(s >= 0.5) for s in scores], pa.int32())
@@ -248,4 +258,5 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` without those predicted toxic. Rows without a doc_id stay."""
-    return docs.join(toxicity(docs, model).where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    toxic = staging.staged_texts(toxicity(docs, model).where("predicted = 1").select("doc_id"), "toxic-documents")
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
