@@ -3,8 +3,9 @@
 import builders as B
 from pyspark.sql import functions as F
 
+from ordermill import staging
 from ordermill.operators import star, validation
-from ordermill.schema import DIM_CUSTOMER, DIM_GEOGRAPHY, FACT_ORDER_HEADER, FACT_ORDER_LINEITEM
+from ordermill.schema import DIM_CUSTOMER, DIM_GEOGRAPHY, FACT_ORDER_HEADER, FACT_ORDER_LINEITEM, STAR_TABLES, star_ddl
 
 
 def _star(spark, rows, landings=None):
@@ -118,3 +119,16 @@ def test_geography_keys_are_dense(spark, data_root):
 
     keys = sorted(r.Geography_Key for r in catalog.dim_geography(spark, f"{data_root}/sf0.001").collect())
     assert keys == list(range(1, len(keys) + 1))
+
+
+def test_key_checks_give_each_task_few_keys(spark, monkeypatch):
+    usual, during = spark.conf.get(staging.SHARE_BYTES), []
+
+    def watched(df, name):
+        during.append(spark.conf.get(staging.SHARE_BYTES))
+        return staging.staged(df, name)
+
+    monkeypatch.setattr(validation, "staged", watched)
+    keys = {name: spark.createDataFrame([], star_ddl(name)) for name in STAR_TABLES}
+    assert validation.star_integrity_report(keys).count() == 0
+    assert during == ["4m"] and spark.conf.get(staging.SHARE_BYTES) == usual
