@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill import staging
+from ordermill.staging import ARROW_ROWS, BATCH_DOCS
 
 LONGEST = 5
 WAVE = 8  # first words of a wave are at most this many times as frequent as its rarest
@@ -180,7 +181,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100) -> DataFram
     each time; other columns are ignored. A language without such phrases has no rows.
     """
     # Whole documents are long rows: Spark's usual 10,000 at a time fill an executor's memory.
-    with staging.setting(docs.sparkSession, staging.ARROW_ROWS, str(staging.BATCH_DOCS)):
+    with staging.setting(docs.sparkSession, ARROW_ROWS, str(BATCH_DOCS)):
         return _collocations(docs, top, least)
 
 
