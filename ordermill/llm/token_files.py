@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import batched, pairwise
 from string import punctuation
+from struct import pack
 from typing import IO
 from unicodedata import normalize
 
@@ -34,7 +35,8 @@ from ordermill.llm import files
 MAGIC = b"OMTOK001"
 CHUNK_IDS = 65_536
 END_ID = 1
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
+LATIN = "".join(filter(str.isalpha, map(chr, range(0x250))))  # letters that never merge with each other
 PORTION = 4_000_000
 
 
@@ -43,7 +45,8 @@ class Encoder:
 
     For tokenizers that ignore case and drop white space, as ``word_bpe_49k.json`` does, a text's
     ids are those of its pieces between white space. Each distinct piece is encoded once and
-    remembered; words of letters only are encoded together, in one text."""
+    remembered. Words of Latin letters go straight to the tokenizer's model, spelled as it sees
+    them; other words of letters only are encoded together, in one text."""
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,11 +57,19 @@ class Encoder:
         self.splitter.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        spelled = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(c)) for c in LATIN}
+        self.spelling = {ord(c): parts[0][0] for c, parts in spelled.items() if len(parts) == 1}
+        self.latin = frozenset(map(chr, self.spelling))
         self.known: dict[str, bytes] = {}
 
     def _one(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _latin(self, word: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))]
+        return pack(f"<{len(ids)}I", *ids)
+
     def _words(self, words: list[str]) -> list[bytes]:
         """The ids of each of ``words``, which are all letters."""
         encoded = self.splitter.encode(" ".join(words), add_special_tokens=False)
@@ -67,17 +78,26 @@ class Encoder:
         return [ids[low:high] for low, high in zip([0, *ends], ends)]
 
     def _learn(self, pieces: list[str]) -> None:
-        words: dict[str, list[str]] = {}
+        words: dict[str, bytes] = {}
+        others: dict[str, None] = {}
+        marked: list[tuple[str, str]] = []
         for piece in pieces:
             word = piece.rstrip(punctuation)
-            if word.isalpha() and normalize("NFC", word).lower().isalpha():  # some letters fall apart
-                words.setdefault(word, []).append(piece[len(word) :])
+            if word and self.latin.issuperset(word):
+                if word not in words:
+                    words[word] = self._latin(word)
+            elif word.isalpha() and normalize("NFC", word).lower().isalpha():  # some letters fall apart
+                others[word] = None
             else:
                 self.known[piece] = self._one(piece)
-        marks = {mark: self._one(mark) for mark in set().union(*words.values())}
-        for some in batched(words, 1000):
-            for word, ids in zip(some, self._words(list(some)), strict=True):
-                self.known.update((word + mark, ids + marks[mark]) for mark in words[word])
+                continue
+            if len(word) < len(piece):
+                marked.append((piece, word))
+        for some in batched(others, 1000):
+            words.update(zip(some, self._words(list(some)), strict=True))
+        marks = {mark: self._one(mark) for mark in {piece[len(word) :] for piece, word in marked}}
+        self.known.update(words)
+        self.known.update((piece, words[word] + marks[piece[len(word) :]]) for piece, word in marked)
 
     def ids(self, texts: pa.Array) -> list[bytes]:
         # Special tokens are matched as they are written, all others in lower case.
@@ -102,6 +122,18 @@ class Encoder:
         return [ids[low:high].tobytes() for low, high in pairwise(bounds.tolist())]
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _encoder(tokenizer_json: str) -> Encoder:
+    """This worker's encoder. Workers outlive a task, and the next ones know its words already; only
+    the encoder of the latest tokenizer is kept."""
+    if tokenizer_json not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[tokenizer_json] = Encoder(tokenizer_json)
+    return _ENCODERS[tokenizer_json]
+
+
 def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Where to cut ``texts`` so that a part holds about ``PORTION`` bytes, or one longer text."""
     part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // PORTION
@@ -182,7 +214,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         first = next((batch for batch in batches if batch.num_rows), None)
         if first is None:
             return
-        encoder, last = Encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, last = _encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         path, total = f"{folder}/part-{part:06d}.tokens", 0
         with files.written(path) as out:

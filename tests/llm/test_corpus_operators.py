@@ -125,6 +125,8 @@ def test_pieces_are_encoded_as_in_whole_texts():
         encoder = token_files.Encoder(file.read())
     texts = ["", "  ", "Don't STOP 12a <|endoftext|> x", "\u0130stanbul", "\u0958\u0916 wait...", "\x0b\x1c a\x85b '' it's'", "x*y** \u0149n \ufb01"]
     assert encoder.ids(pa.array(texts)) == [encoder._one(text) for text in texts]
+    letters = [f"a{c}{d}b{c}," for c, d in zip(token_files.LATIN, token_files.LATIN[1:])]
+    assert encoder.ids(pa.array(letters)) == [encoder._one(text) for text in letters]
 
 
 def test_web_archives(docs):
